@@ -141,3 +141,33 @@ SELECT CAST((SELECT count(*) FROM (DESCRIBE flight_records)) AS INTEGER) AS n_co
        CAST(count(*) AS BIGINT) AS n_rows
 FROM flight_records
 """
+
+_MART_SQL = {"agg_airline": AGG_AIRLINE_SQL, "agg_airport": AGG_AIRPORT_SQL, "agg_hour": AGG_HOUR_SQL,
+             "agg_month": AGG_MONTH_SQL, "agg_dayofweek": AGG_DAYOFWEEK_SQL, "agg_route": AGG_ROUTE_SQL,
+             "agg_delay_cause": AGG_DELAY_CAUSE_SQL}
+
+LOAD_FLIGHT_HISTORY_SQL = FLIGHTS_SQL
+READ_FLIGHT_FILE_SQL = "SELECT * FROM flight_records"
+
+BUILD_MARTS_SQL = " UNION ALL ".join(
+    f"SELECT '{name}' AS mart, CAST(count(*) AS BIGINT) AS rows FROM ({sql})" for name, sql in _MART_SQL.items())
+
+REFRESH_HISTORY_SQL = (f"SELECT 'flights' AS table_name, CAST(count(*) AS BIGINT) AS rows FROM ({FLIGHTS_SQL}) "
+                       + " ".join(f"UNION ALL SELECT '{name}', CAST(count(*) AS BIGINT) FROM ({sql})"
+                                  for name, sql in _MART_SQL.items()))
+
+_REPLAY_ROWS = f"""
+SELECT CASE WHEN trim(Reporting_Airline) IS NULL OR trim(Reporting_Airline) = '' THEN 'UNKNOWN'
+            ELSE trim(Reporting_Airline) END AS airline,
+       {num('ArrDelay')} AS arr_delay, {num('DepDelay')} AS dep_delay, coalesce({whole('Cancelled')}, 0) AS cancelled
+FROM flight_records
+WHERE regexp_full_match(FlightDate, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}') AND TRY_CAST(FlightDate AS DATE) IS NOT NULL
+"""
+
+REPLAY_HISTORY_LIVE_SQL = f"""
+SELECT airline, CAST(count(*) AS BIGINT) AS flights,
+       CAST(count(*) FILTER (WHERE arr_delay > 15) AS BIGINT) AS delayed_flights,
+       CAST(count(arr_delay) AS BIGINT) AS flights_with_arr_delay, CAST(sum(cancelled) AS BIGINT) AS cancelled_flights,
+       CAST(coalesce(sum(CAST(dep_delay AS DECIMAL(18,6))), 0) AS DOUBLE) AS total_dep_delay
+FROM ({_REPLAY_ROWS}) WHERE airline <> 'UNKNOWN' GROUP BY airline
+"""

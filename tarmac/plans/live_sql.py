@@ -196,3 +196,9 @@ SELECT make_timestamp(CAST(floor(epoch(event_time) / 10) * 10 * 1000000 AS BIGIN
        CAST(count(*) AS BIGINT) AS flights
 FROM live GROUP BY 1, 2
 """
+
+FAN_OUT_BATCH_SQL = f"""
+SELECT batch_time, valid_flights AS live_rows, airline_stat_rows AS counter_rows FROM ({BATCH_AUDIT_SQL})
+"""
+LIVE_STREAM_SQL = LIVE_FLIGHTS_SQL
+DELAY_ALERT_STREAM_SQL = DELAY_ALERT_SQL
