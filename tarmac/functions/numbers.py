@@ -25,10 +25,20 @@ def finite_or_null(c: Column) -> Column:
     return F.when(~F.isnan(c) & (F.abs(c) != F.lit(float("inf"))), c)
 
 
+def parse_decimal(c: Column) -> Column:
+    """Decimal text -> double, without the finite check (see ``text_to_double``).
+
+    Jobs that parse many columns select this first and apply
+    ``finite_or_null`` in a following projection, so each value is parsed
+    once: Spark does not merge a projection into the next one when that would
+    repeat a costly expression.
+    """
+    return F.when(c.rlike(DECIMAL_TEXT), F.trim(c).try_cast("double"))
+
+
 def text_to_double(c: Column) -> Column:
     """Decimal text -> double.  Empty, unparsable, NaN or infinite text -> null."""
-    parsed = F.when(c.rlike(DECIMAL_TEXT), F.trim(c).try_cast("double"))
-    return finite_or_null(parsed)
+    return finite_or_null(parse_decimal(c))
 
 
 def text_to_int(c: Column) -> Column:
@@ -36,6 +46,11 @@ def text_to_int(c: Column) -> Column:
     return text_to_double(c).try_cast("int")
 
 
+def finite_int(parsed: Column) -> Column:
+    """A ``parse_decimal`` result -> int truncated toward zero, or null."""
+    return finite_or_null(parsed).try_cast("int")
+
+
 def exact_sum(c: Column) -> Column:
     """Aggregate: sum of a double column as a decimal, exact to ``SUM_SCALE`` digits.
 

@@ -20,12 +20,11 @@ from tarmac.functions import (
     iso_date,
     normalize_airline,
     route,
-    text_to_double,
-    text_to_int,
     utc_text,
     utc_timestamp,
 )
 from tarmac.functions.labels import UNKNOWN_AIRLINE
+from tarmac.functions.numbers import finite_int, parse_decimal
 
 # Fields of one event message, in the order they are written.
 EVENT_SCHEMA = (
@@ -52,11 +51,14 @@ def decode_events(messages: DataFrame, keep: Sequence[str] = MESSAGE_KEY) -> Dat
     value that is not one JSON object gives nulls in all fields.  NaN and
     infinite numbers become null.
     """
-    parsed = F.from_json(F.col("value").cast("string"), EVENT_SCHEMA).alias("e")
-    out = messages.select(*keep, parsed)
+    parsed = F.from_json(F.col("value").cast("string"), EVENT_SCHEMA)
+    # A one-element ``inline`` parses each message exactly once: filters on the
+    # decoded fields cannot be pushed below a generator, whereas below a plain
+    # projection Spark would inline (and re-run) the parse once per field used.
+    out = messages.select(*keep, F.inline(F.array(parsed)))
     fields = []
     for name in EVENT_FIELDS:
-        col = F.col(f"e.{name}")
+        col = F.col(name)
         if name in ("dep_delay", "arr_delay", "distance"):
             col = finite_or_null(col)
         fields.append(col.alias(name))
@@ -158,6 +160,9 @@ def encode_events(raw: DataFrame, stamp: Column) -> DataFrame:
     def text(name: str) -> Column:
         return F.when(c(name) != "", c(name))
 
+    parsed = raw.select(
+        "FlightDate", "Reporting_Airline", "Origin", "Dest", "DepTimeBlk", "CancellationCode",
+        *[parse_decimal(c(name)).alias(f"_n_{name}") for name in ("DepDelay", "ArrDelay", "Cancelled", "Distance")])
     fields = [
         utc_text(stamp).alias("event_time"),
         text("FlightDate").alias("flight_date"),
@@ -165,13 +170,13 @@ def encode_events(raw: DataFrame, stamp: Column) -> DataFrame:
         text("Origin").alias("origin"),
         text("Dest").alias("dest"),
         text("DepTimeBlk").alias("dep_time_blk"),
-        text_to_double(c("DepDelay")).alias("dep_delay"),
-        text_to_double(c("ArrDelay")).alias("arr_delay"),
-        F.coalesce(text_to_int(c("Cancelled")), F.lit(0)).alias("cancelled"),
+        finite_or_null(c("_n_DepDelay")).alias("dep_delay"),
+        finite_or_null(c("_n_ArrDelay")).alias("arr_delay"),
+        F.coalesce(finite_int(c("_n_Cancelled")), F.lit(0)).alias("cancelled"),
         c("CancellationCode").alias("cancellation_code"),
-        text_to_double(c("Distance")).alias("distance"),
+        finite_or_null(c("_n_Distance")).alias("distance"),
     ]
-    events = raw.select(*fields)
+    events = parsed.select(*fields)
     value = F.to_json(F.struct(*[c(f) for f in EVENT_FIELDS]), {"ignoreNullFields": "false"})
     return events.select(value.alias("value"), *EVENT_FIELDS)
 

@@ -9,7 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tarmac.functions import dep_hour, iso_date, route, season, text_to_double, text_to_int
+from tarmac.functions import dep_hour, finite_or_null, iso_date, route, season
+from tarmac.functions.numbers import finite_int, parse_decimal
 
 # The typed fact table, in stored column order, with the raw column each is read from.
 INT_COLUMNS = {
@@ -48,21 +49,27 @@ def clean_flights(raw: DataFrame) -> DataFrame:
     dropped; repeated rows are kept.
     """
     c = F.col
-    cols = [text_to_int(c(src)).alias(dst) for dst, src in INT_COLUMNS.items()]
-    cols.append(iso_date(c("FlightDate")).alias("FlightDate"))
-    cols += [c(name) for name in TEXT_COLUMNS_A]
-    cols += [
-        text_to_double(c("DepDelay")).alias("DepDelay"),
-        text_to_double(c("DepDel15")).alias("DepDel15"),
-        text_to_double(c("ArrDelay")).alias("ArrDelay"),
-        text_to_double(c("ArrDel15")).alias("ArrDel15"),
-        F.coalesce(text_to_int(c("Cancelled")), F.lit(0)).alias("Cancelled"),
+    ints = list(INT_COLUMNS.items()) + [("Cancelled", "Cancelled"), ("Diverted", "Diverted")]
+    doubles = ["DepDelay", "DepDel15", "ArrDelay", "ArrDel15", "Distance"] + CAUSE_COLUMNS
+    # Stage 1: parse every numeric text once.
+    parsed = raw.select(
+        *[parse_decimal(c(src)).alias(f"_n_{dst}") for dst, src in ints],
+        *[parse_decimal(c(name)).alias(f"_n_{name}") for name in doubles],
+        iso_date(c("FlightDate")).alias("FlightDate"),
+        *[c(name) for name in TEXT_COLUMNS_A], c("CancellationCode"),
+    ).where(c("FlightDate").isNotNull())
+    # Stage 2: finite check, truncation and defaults, in stored column order.
+    out = [finite_int(c(f"_n_{dst}")).alias(dst) for dst in INT_COLUMNS]
+    out += [c("FlightDate")] + [c(name) for name in TEXT_COLUMNS_A]
+    out += [finite_or_null(c(f"_n_{name}")).alias(name) for name in ["DepDelay", "DepDel15", "ArrDelay", "ArrDel15"]]
+    out += [
+        F.coalesce(finite_int(c("_n_Cancelled")), F.lit(0)).alias("Cancelled"),
         F.coalesce(c("CancellationCode"), F.lit("")).alias("CancellationCode"),
-        F.coalesce(text_to_int(c("Diverted")), F.lit(0)).alias("Diverted"),
-        text_to_double(c("Distance")).alias("Distance"),
+        F.coalesce(finite_int(c("_n_Diverted")), F.lit(0)).alias("Diverted"),
+        finite_or_null(c("_n_Distance")).alias("Distance"),
     ]
-    cols += [text_to_double(c(name)).alias(name) for name in CAUSE_COLUMNS]
-    return raw.select(*cols).where(c("FlightDate").isNotNull())
+    out += [finite_or_null(c(f"_n_{name}")).alias(name) for name in CAUSE_COLUMNS]
+    return parsed.select(*out)
 
 
 ENRICHED_KEEP = ["Year", "Month", "DayOfWeek", "Reporting_Airline", "Origin", "OriginCityName",
