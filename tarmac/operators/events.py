@@ -65,19 +65,18 @@ def decode_events(messages: DataFrame, keep: Sequence[str] = MESSAGE_KEY) -> Dat
     return out.select(*keep, *fields)
 
 
-def live_flights(decoded: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
-    """Validated live rows: normalized airline, route and delay category.
+def flag_live_flights(decoded: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """Every decoded row as a live row, plus ``_valid``: whether it passes validation.
 
-    Rows whose event_time is not exact ``yyyy-MM-dd HH:mm:ss`` UTC text or whose
-    flight_date is not an ISO date are dropped.  ``keep`` columns are carried
-    through after the live columns.
+    ``live_flights`` keeps the valid rows; the micro-batch sink uses the flag
+    to audit a batch in the same pass.
     """
     c = F.col
     et = utc_timestamp(c("event_time"))
     fd = iso_date(c("flight_date"))
     cancelled = F.coalesce(c("cancelled"), F.lit(0))
     typed = decoded.select(*keep, et.alias("_et"), fd.alias("_fd"), *[c(f) for f in EVENT_FIELDS])
-    return typed.where(c("_et").isNotNull() & c("_fd").isNotNull()).select(
+    return typed.select(
         c("_et").alias("event_time"),
         c("_fd").alias("flight_date"),
         normalize_airline(c("airline")).alias("airline"),
@@ -89,9 +88,20 @@ def live_flights(decoded: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
         c("distance"),
         delay_category(cancelled, c("dep_delay")).alias("delay_category"),
         *keep,
+        (c("_et").isNotNull() & c("_fd").isNotNull()).alias("_valid"),
     )
 
 
+def live_flights(decoded: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """Validated live rows: normalized airline, route and delay category.
+
+    Rows whose event_time is not exact ``yyyy-MM-dd HH:mm:ss`` UTC text or whose
+    flight_date is not an ISO date are dropped.  ``keep`` columns are carried
+    through after the live columns.
+    """
+    return flag_live_flights(decoded, keep).where(F.col("_valid")).drop("_valid")
+
+
 def batch_time(ingest_time: Column, seconds: int = BATCH_SECONDS) -> Column:
     """End of the epoch-aligned ``seconds`` interval holding ``ingest_time``."""
     return F.timestamp_seconds(F.unix_seconds(floor_time(ingest_time, seconds)) + seconds)

@@ -56,11 +56,22 @@ def split(rows: DataFrame, cutoff: dt.date = CUTOFF) -> tuple[DataFrame, DataFra
     return rows.where(before), rows.where(~before)
 
 
+def _spread(rows: DataFrame) -> DataFrame:
+    """Give the iterative fit at least one partition per core.
+
+    A large table already has many more partitions than cores and is left
+    alone; a small one (a few files) would otherwise run every iteration on a
+    couple of tasks.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(cores) if rows.rdd.getNumPartitions() < cores else rows
+
+
 def train(facts: DataFrame, cutoff: dt.date = CUTOFF) -> tuple[PipelineModel, DataFrame]:
     """Fit on rows before ``cutoff``; return the model and (train_rows, test_rows, test_auc)."""
     rows = labelled(facts)
     train_rows, test_rows = split(rows, cutoff)
-    model = pipeline().fit(train_rows)
+    model = pipeline().fit(_spread(train_rows))
     scored = model.transform(test_rows)
     auc = BinaryClassificationEvaluator(rawPredictionCol="rawPrediction", labelCol="label",
                                         metricName="areaUnderROC").evaluate(scored)
