@@ -94,7 +94,7 @@ def _cause_rows(totals: DataFrame) -> DataFrame:
     c = F.col
     structs = [
         F.struct(F.lit(name).alias("cause"), F.lit(i).alias("_pos"),
-                 F.coalesce(c(f"_sum_{col}"), F.lit(0).cast("decimal(28,6)")).alias("_minutes"))
+                 F.coalesce(c(f"_sum_{col}"), F.lit(0).cast("decimal(38,6)")).alias("_minutes"))
         for i, (name, col) in enumerate(CAUSES)
     ]
     rows = totals.select(F.explode(F.array(*structs)).alias("r")).select("r.*")
@@ -170,3 +170,15 @@ def mart_from_all(all_partials: DataFrame, mart: str) -> DataFrame:
     gid = _gid([src for _, src in pairs], key_cols)
     part = all_partials.where(F.col("_gid") == gid)
     return part.select(*[F.col(src).alias(dst) for dst, src in pairs], *_finish())
+
+
+def mart_row_counts(all_partials: DataFrame) -> DataFrame:
+    """(mart, rows) for every mart, from the ``all_marts`` result in one small aggregate."""
+    key_cols = sorted({src for pairs in MART_KEYS.values() for _, src in pairs})
+    names = F.create_map(*[x for mart, pairs in MART_KEYS.items()
+                           for x in (F.lit(_gid([src for _, src in pairs], key_cols)), F.lit(mart))])
+    keyed = all_partials.where(F.col("_gid") != _gid((), key_cols)).groupBy("_gid").agg(
+        F.count(F.lit(1)).alias("rows"))
+    cause = all_partials.sparkSession.range(1).select(
+        F.lit("agg_delay_cause").alias("mart"), F.lit(len(CAUSES)).cast("long").alias("rows"))
+    return keyed.select(names[F.col("_gid")].alias("mart"), "rows").unionByName(cause)

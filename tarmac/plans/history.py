@@ -147,13 +147,20 @@ def _count_check(facts: DataFrame, expected: int) -> DataFrame:
     )
 
 
-def _write_marts(spark: SparkSession, facts: DataFrame, root: str) -> dict[str, str]:
-    """Compute all seven marts from one read of ``facts``; write each; return paths."""
+def _write_marts(spark: SparkSession, facts: DataFrame, root: str) -> tuple[dict[str, str], dict[str, int]]:
+    """Compute all seven marts from one read of ``facts``; write each.
+
+    The one-pass partial sums are written once (cutting the lineage), and
+    every mart and its row count is read from that small table.  Returns the
+    mart paths and row counts.
+    """
     partials = M.all_marts(_enrich(facts))
     part_path = f"{root.rstrip('/')}/_mart_partials"
     partials.write.mode("errorifexists").parquet(part_path)
     cut = spark.read.parquet(part_path)
-    return {mart: write_version(M.mart_from_all(cut, mart).coalesce(1), root, mart) for mart in M.MART_NAMES}
+    paths = {mart: write_version(M.mart_from_all(cut, mart).coalesce(1), root, mart) for mart in M.MART_NAMES}
+    counts = {r.mart: r.rows for r in M.mart_row_counts(cut).collect()}
+    return paths, counts
 
 
 def build_marts(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
@@ -162,13 +169,10 @@ def build_marts(spark: SparkSession, data_dir: str, root: str | None = None) ->
     Returns one row per mart with its row count.
     """
     root = root or run_dir(spark, "marts")
-    paths = _write_marts(spark, fact_rows(spark, data_dir), root)
-    counts = []
+    paths, counts = _write_marts(spark, fact_rows(spark, data_dir), root)
     for mart, path in paths.items():
-        df = spark.read.parquet(path)
-        publish(spark, mart, schema_ddl(df), path)
-        counts.append((mart, spark.table(mart).count()))
-    return spark.createDataFrame(counts, "mart string, rows bigint")
+        publish(spark, mart, schema_ddl(spark.read.parquet(path)), path)
+    return spark.createDataFrame([(m, counts[m]) for m in M.MART_NAMES], "mart string, rows bigint")
 
 
 class RowCountMismatch(RuntimeError):
@@ -194,10 +198,9 @@ def refresh_history(spark: SparkSession, data_dir: str, expected_rows: int | Non
     actual = staged.count()
     if actual != expected_rows:
         raise RowCountMismatch(f"fact table has {actual} rows, expected {expected_rows}")
-    mart_paths = _write_marts(spark, staged, root)
+    mart_paths, counts = _write_marts(spark, staged, root)
     publish(spark, "flights", FLIGHT_SCHEMA, fact_path)
-    rows = [("flights", actual)]
     for mart, path in mart_paths.items():
         publish(spark, mart, schema_ddl(spark.read.parquet(path)), path)
-        rows.append((mart, spark.table(mart).count()))
+    rows = [("flights", actual)] + [(m, counts[m]) for m in M.MART_NAMES]
     return spark.createDataFrame(rows, "table_name string, rows bigint")
