@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from tarmac.functions import code_label, iso_weekday, risk_level, weekday_name
 from tarmac.functions.numbers import round_half_even_int
+from tarmac.operators.joins import join_dimension
 
 PRED_COLUMNS = ["FlightDate", "Reporting_Airline", "Origin", "Dest", "DepTimeBlk", "delay_probability",
                 "actual_delayed"]
@@ -172,8 +173,8 @@ def outlook_report(outlook: DataFrame, overall_p: float | None, carriers: DataFr
     """Outlook rows plus risk band, comparison with the average flight and airline label."""
     p = F.col("p")
     diff = (p - F.lit(overall_p)) * 100
-    names = F.broadcast(carriers.select(F.col("code").alias("_code"), F.col("name").alias("_name")))
-    joined = outlook.join(names, outlook["airline"] == names["_code"], "left")
+    names = carriers.select(F.col("code").alias("_code"), F.col("name").alias("_name"))
+    joined = join_dimension(outlook, names, outlook["airline"] == names["_code"])
     return joined.select(
         *outlook.columns,
         risk_level(p).alias("risk"),
@@ -275,8 +276,8 @@ def outlook_by_weekday(preds: DataFrame) -> DataFrame:
 
 def outlook_by_airline(preds: DataFrame, carriers: DataFrame, min_n: int = 5000) -> DataFrame:
     per = preds.groupBy(F.col("Reporting_Airline").alias("c")).agg(*_n_p()).where(F.col("n") >= min_n)
-    names = F.broadcast(carriers.select(F.col("code").alias("_code"), F.col("name").alias("_name")))
-    return per.join(names, per["c"] == names["_code"], "left").select(
+    names = carriers.select(F.col("code").alias("_code"), F.col("name").alias("_name"))
+    return join_dimension(per, names, per["c"] == names["_code"]).select(
         "c", "n", "p", code_label(F.col("_name"), F.col("c")).alias("label")).orderBy("p", "c")
 
 
@@ -303,7 +304,7 @@ def busiest_airports(preds: DataFrame, k: int = 12) -> DataFrame:
 def airline_labels(preds: DataFrame, carriers: DataFrame) -> DataFrame:
     codes = preds.where(F.col("Reporting_Airline").isNotNull()).select(
         F.col("Reporting_Airline").alias("code")).distinct()
-    names = F.broadcast(carriers.select(F.col("code").alias("_code"), F.col("name").alias("_name")))
-    return codes.join(names, codes["code"] == names["_code"], "left").select(
+    names = carriers.select(F.col("code").alias("_code"), F.col("name").alias("_name"))
+    return join_dimension(codes, names, codes["code"] == names["_code"]).select(
         "code", F.coalesce(F.col("_name"), F.col("code")).alias("name"),
         code_label(F.col("_name"), F.col("code")).alias("label")).orderBy("code")

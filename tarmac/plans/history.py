@@ -13,7 +13,9 @@ from pyspark.sql import functions as F
 
 from tarmac.functions import code_label
 from tarmac.operators import metrics as M
-from tarmac.operators.flights import FLIGHT_SCHEMA, clean_flights, enrich_flights as _enrich
+from tarmac.operators.flights import FLIGHT_SCHEMA, clean_flights
+from tarmac.operators.flights import enrich_flights as _enrich
+from tarmac.operators.joins import join_dimension
 from tarmac.session import run_dir
 from tarmac.sources import raw as R
 from tarmac.sources.tables import publish, read_table, schema_ddl, write_version
@@ -39,9 +41,12 @@ def enriched_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # -- raw-file jobs ---------------------------------------------------------
 
-def profile_raw(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Column and row count of the raw files (the preview is ``preview_raw``)."""
-    return R.profile_raw(raw_flights(spark, data_dir))
+def profile_raw(spark: SparkSession, data_dir: str, show_preview: bool = True) -> DataFrame:
+    """Column and row count of the raw files; also prints a five-row preview of six columns."""
+    raw = raw_flights(spark, data_dir)
+    if show_preview:
+        R.preview_raw(raw).show(truncate=False)
+    return R.profile_raw(raw)
 
 
 def preview_raw(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -95,8 +100,8 @@ def agg_delay_cause(spark: SparkSession, data_dir: str) -> DataFrame:
 def airline_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Airline metrics with the carrier's display name.
 
-    ``carriers`` is a fixed dictionary of a few dozen codes, so it is broadcast
-    to the aggregated airline rows; the join never touches flight rows.
+    The carrier dictionary is joined to the aggregated airline rows (broadcast
+    when small), so the join never touches flight rows.
     """
     carriers = read_table(spark, data_dir, "carriers")
     return label_airlines(agg_airline(spark, data_dir), carriers, "airline")
@@ -104,8 +109,8 @@ def airline_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def label_airlines(df: DataFrame, carriers: DataFrame, code_col: str) -> DataFrame:
     """Add ``name`` (carrier name, else the code) and ``label`` ('Name (CODE)') after ``code_col``."""
-    names = F.broadcast(carriers.select(F.col("code").alias("_code"), F.col("name").alias("_name")))
-    joined = df.join(names, df[code_col] == names["_code"], "left")
+    names = carriers.select(F.col("code").alias("_code"), F.col("name").alias("_name"))
+    joined = join_dimension(df, names, df[code_col] == names["_code"])
     name = F.when(F.col(code_col).isNotNull(), F.coalesce(F.col("_name"), F.col(code_col)))
     out = []
     for col in df.columns:

@@ -107,18 +107,30 @@ def delay_alert(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
     return A.delay_alert(live_rows(spark, data_dir), as_of)
 
 
-def encode_flight_events(spark: SparkSession, data_dir: str, stamp: str = DEFAULT_STAMP) -> DataFrame:
+def encoded_events(spark: SparkSession, data_dir: str, stamp: str = DEFAULT_STAMP) -> DataFrame:
     raw = read_table(spark, data_dir, "flight_records")
     return E.encode_events(raw, L.at(L.epoch_seconds(stamp)))
 
 
+def encode_flight_events(spark: SparkSession, data_dir: str, stamp: str = DEFAULT_STAMP,
+                         folder: str | None = None) -> DataFrame:
+    """Encode every flight record as an event message and publish the messages to a folder.
+
+    The write fails unless every message is written.  Returns the encoded
+    messages with their fields.
+    """
+    events = encoded_events(spark, data_dir, stamp)
+    E.publish_events(events, folder or f"{run_dir(spark, 'events')}/messages")
+    return events
+
+
 def replay_history_live(spark: SparkSession, data_dir: str, stamp: str = DEFAULT_STAMP) -> DataFrame:
     """Encode every record as an event, decode and validate it, total the counters.
 
     The encoded messages go through the same decoder and validation as the
     topic; the whole replay counts as one batch.
     """
-    encoded = encode_flight_events(spark, data_dir, stamp).select(F.col("value").cast("binary").alias("value"))
+    encoded = encoded_events(spark, data_dir, stamp).select(F.col("value").cast("binary").alias("value"))
     live = E.live_flights(E.decode_events(encoded, keep=[]))
     return E.airline_counters(live)
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -34,6 +35,10 @@ def shared_dir(spark: SparkSession) -> str:
     """
     sc = spark.sparkContext
     path = sc.getConf().get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
+    if not path and sc.master.startswith("local"):
+        # A single-machine session has no cluster to share with.
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="tarmac-"))
+        path = sc.getCheckpointDir()
     if not path:
         raise RuntimeError("spark.checkpoint.dir is not set; set it to a folder shared by the cluster")
     return path.rstrip("/")
