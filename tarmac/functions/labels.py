@@ -90,3 +90,13 @@ def block_label(block: Column) -> Column:
         F.substring(block, 1, 2), F.lit(":"), F.substring(block, 3, 2), F.lit(" to "),
         F.substring(block, 6, 2), F.lit(":"), F.substring(block, 8, 2),
     )
+
+
+def hour_label(block: Column) -> Column:
+    """'1800-1859' -> '18:00'."""
+    return F.concat(F.substring(block, 1, 2), F.lit(":00"))
+
+
+def date_label(d: Column) -> Column:
+    """A date as '01 Jan 2024'."""
+    return F.date_format(d, "dd MMM yyyy")

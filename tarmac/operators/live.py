@@ -59,6 +59,11 @@ def in_range(df: DataFrame, as_of: float | None, span: dt.timedelta, column: str
     return df.where(F.col(column).between(at(as_of - span.total_seconds()), at(as_of)))
 
 
+def time_range(df: DataFrame, start, end, column: str = "event_time") -> DataFrame:
+    """Rows with ``start <= column <= end`` (both ends included); moments as in ``epoch_seconds``."""
+    return df.where(F.col(column).between(at(epoch_seconds(start)), at(epoch_seconds(end))))
+
+
 def _operated() -> Column:
     return F.col("cancelled") == 0
 

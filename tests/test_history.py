@@ -114,3 +114,12 @@ def test_totals_sum_to_fact_count(spark):
     n = H.fact_rows(spark, d).count()
     for mart in ["agg_airline", "agg_airport", "agg_hour", "agg_month", "agg_dayofweek", "agg_route"]:
         assert getattr(H, mart)(spark, d).agg(F.sum("total_flights")).first()[0] == n
+
+
+def test_display_labels(spark):
+    import datetime as dt
+
+    from tarmac.functions.labels import block_label, date_label, hour_label
+    df = spark.createDataFrame([("1800-1859", dt.date(2024, 1, 1))], "b string, d date")
+    assert tuple(df.select(block_label(df.b), hour_label(df.b), date_label(df.d)).first()) == (
+        "18:00 to 18:59", "18:00", "01 Jan 2024")

@@ -159,3 +159,8 @@ def test_replay_equals_sum_of_splits(spark):
     b = sorted(map(tuple, summed.select("airline", *[F.col(c).cast(t) for c, t in
                                                      zip(E.COUNTER_COLUMNS, ["long"] * 4 + ["double"])]).collect()))
     assert a == b
+
+
+def test_time_range_inclusive(spark):
+    live = _live(spark, [_event(event_time=f"2025-06-01 00:00:{s:02d}") for s in (0, 10, 20)])
+    assert L.time_range(live, "2025-06-01 00:00:00", "2025-06-01 00:00:10").count() == 2
