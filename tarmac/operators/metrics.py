@@ -13,7 +13,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tarmac.functions import exact_sum, round_mean, round_ratio
@@ -98,7 +98,8 @@ def _cause_rows(totals: DataFrame) -> DataFrame:
         for i, (name, col) in enumerate(CAUSES)
     ]
     rows = totals.select(F.explode(F.array(*structs)).alias("r")).select("r.*")
-    grand = F.sum("_minutes").over(_whole())
+    # Five rows, so a whole-frame window costs nothing.
+    grand = F.sum("_minutes").over(Window.partitionBy())
     return rows.select(
         "cause",
         c("_minutes").cast("double").alias("total_delay_minutes"),
@@ -107,11 +108,6 @@ def _cause_rows(totals: DataFrame) -> DataFrame:
     ).orderBy("_pos").drop("_pos")
 
 
-def _whole():
-    from pyspark.sql import Window
-    return Window.partitionBy()
-
-
 def agg_delay_cause(flights: DataFrame) -> DataFrame:
     """Total minutes per delay cause and each cause's share; always five rows.
 

@@ -148,19 +148,19 @@ def delay_outlook(preds: DataFrame, requests: DataFrame, min_sample: int = MIN_S
     n = F.coalesce(F.col("n"), F.lit(0))
     # Smaller priority wins: big-enough levels in order, then non-empty ones from the last.
     priority = F.when(n >= min_sample, F.col("level")).when(n > 0, 20 - F.col("level"))
-    answer = F.struct("level", "label", "n", "sum_p", "n_a", "sum_a")
+    # Primitive min_by values keep this a hash aggregate; the label follows from the level.
     chosen = joined.groupBy(*REQUEST_COLUMNS).agg(
-        F.min_by(answer, priority).alias("ans"), F.min("level").alias("first_level"),
-        F.bool_or(priority.isNotNull()).alias("_any"))
-    found = F.col("_any")
+        *[F.min_by(F.col(c), priority).alias(c) for c in ("level", "n", "sum_p", "n_a", "sum_a")],
+        F.min("level").alias("first_level"))
+    labels = F.array(*[F.lit(label) for _, _, label in LEVELS])
+    level = F.col("level")
     return chosen.select(
-        *REQUEST_COLUMNS,
-        F.when(found, F.col("ans.level")).alias("level"),
-        F.when(found, F.col("ans.label")).alias("label"),
-        F.when(found, F.col("ans.n")).cast("long").alias("n"),
-        F.when(found, F.col("ans.sum_p") / F.col("ans.n")).alias("p"),
-        F.when(found & (F.col("ans.n_a") > 0), F.col("ans.sum_a") / F.col("ans.n_a")).cast("double").alias("a"),
-        F.when(found, F.col("ans.level") == F.col("first_level")).alias("exact"),
+        *REQUEST_COLUMNS, level,
+        F.when(level.isNotNull(), F.element_at(labels, level)).alias("label"),
+        F.col("n").cast("long").alias("n"),
+        (F.col("sum_p") / F.col("n")).alias("p"),
+        F.when(F.col("n_a") > 0, F.col("sum_a") / F.col("n_a")).cast("double").alias("a"),
+        F.when(level.isNotNull(), level == F.col("first_level")).alias("exact"),
     )
 
 
