@@ -143,3 +143,49 @@ def test_model_scores_and_tolerates_unseen(spark, tmp_path):
     # Codes never seen in training, made up for the test.
     unseen = facts.limit(3).withColumn("Origin", F.lit("QQQ")).withColumn("Reporting_Airline", F.lit(None).cast("string"))
     assert ML.score(model, unseen).count() == unseen.where(F.col("ArrDel15").isNotNull()).count()
+
+
+def test_model_backed_outlook_matches_brute_force(spark, tmp_path):
+    import duckdb
+    import pandas as pd
+
+    from tarmac.operators import outlook as O
+    from tarmac.plans import outlook_sql as S
+    d = data_dir("sf0.01")
+    scored = MP.score_flights(spark, d, root=str(tmp_path))
+    got = O.delay_outlook(scored, spark.read.parquet(f"{d}/outlook_requests.parquet")).toPandas()
+    con = duckdb.connect()
+    con.execute(f"CREATE VIEW scored AS SELECT * FROM read_parquet('{tmp_path}/predictions/*.parquet')")
+    con.execute(f"CREATE VIEW outlook_requests AS SELECT * FROM read_parquet('{d}/outlook_requests.parquet')")
+    want = con.execute(S.delay_outlook_sql(30, scores="scored")).fetchdf()
+    cols = ["request_id", "level", "label", "n", "exact"]
+
+    def plain(frame):
+        return sorted(tuple(None if pd.isna(v) else (v.item() if hasattr(v, "item") else v) for v in r)
+                      for r in frame[cols].itertuples(index=False))
+
+    assert plain(got) == plain(want)
+    merged = got.merge(want, on="request_id", suffixes=("", "_sql"))
+    assert ((merged.p - merged.p_sql).abs().fillna(0) < 1e-9).all()
+    assert got.p.dropna().between(0, 1).all()
+
+
+def test_heatmap_wide_is_the_long_heatmap_pivoted(spark):
+    from tarmac.plans import outlook as PO
+    d = data_dir("sf0.01")
+    long = {(r.d, r.b): r.p for r in PO.outlook_heatmap(spark, d).collect()}
+    wide = PO.outlook_heatmap_wide(spark, d)
+    blocks = wide.columns[1:]
+    for row in wide.collect():
+        for b in blocks:
+            assert row[b] == long.get((row.d, b))
+    assert len(wide.columns) - 1 == len({b for _, b in long})
+
+
+def test_counter_retention(spark):
+    d = data_dir("sf0.01")
+    counters = P.live_airline_counters(spark, d)
+    last = counters.agg(F.max("batch_time")).first()[0]
+    kept = P.expire_live_counters(spark, d, as_of=last.replace(tzinfo=dt.timezone.utc) if last.tzinfo is None else last)
+    cutoff = last - dt.timedelta(days=1)
+    assert kept.count() == counters.where(F.col("batch_time") > F.lit(cutoff)).count()
