@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -40,18 +42,13 @@ def read_raw_csv(spark: SparkSession, root: str, file: str | None = None) -> Dat
         df = reader.csv(path)
     except Exception as exc:  # the reader raises on a missing path
         raise FileNotFoundError(f"no flight file matches {path}") from exc
-    prefix = root.rstrip("/") + "/"
-    name = F.regexp_replace(F.input_file_name(), r"^.*?" + _escape(prefix), "")
     if "source_file" not in df.columns:
-        df = df.withColumn("source_file", name)
+        # Path of each row's file relative to the root, from the file-source metadata column.
+        root_path = re.escape(root.rstrip("/").removeprefix("file:") + "/")
+        df = df.withColumn("source_file", F.regexp_extract(F.col("_metadata.file_path"), f"{root_path}(.*)$", 1))
     return df
 
 
-def _escape(text: str) -> str:
-    import re
-    return re.escape(text.replace("file://", ""))
-
-
 def select_raw(raw: DataFrame) -> DataFrame:
     """The raw columns by name, in file order, all as text."""
     return raw.select(*[F.col(c).cast("string").alias(c) for c in RAW_COLUMNS])
