@@ -195,7 +195,17 @@ def publish_events(events: DataFrame, folder: str) -> None:
     """Write each message's ``value`` as one line of text files in ``folder``.
 
     Spark's writer commits the job only when every task wrote all its rows, so
-    a failed delivery fails the call.  A Kafka sink takes the same ``value``
-    column: ``events.select("value").write.format("kafka")``.
+    a failed delivery fails the call.
     """
     events.select("value").write.mode("errorifexists").text(folder)
+
+
+def publish_events_kafka(events: DataFrame, servers: str, topic: str = "flight-events", retries: int = 10) -> None:
+    """Send each message's ``value`` to a Kafka topic, unkeyed, acknowledged by all replicas.
+
+    A message that cannot be delivered after ``retries`` attempts fails its
+    task and so the call.  Needs the Spark Kafka connector on the classpath.
+    """
+    (events.select(F.col("value").cast("binary").alias("value")).write.format("kafka")
+     .option("kafka.bootstrap.servers", servers).option("topic", topic)
+     .option("kafka.acks", "all").option("kafka.retries", retries).save())
