@@ -38,12 +38,15 @@ def _live(messages: DataFrame, late_limit: str | None) -> DataFrame:
 
 
 def start_live_stream(messages: DataFrame, root: str, checkpoint: str,
-                      trigger: str | None = DEFAULT_TRIGGER) -> StreamingQuery:
+                      trigger: str | None = DEFAULT_TRIGGER, catalog_prefix: str | None = None) -> StreamingQuery:
     """Fan every micro-batch of topic messages out to the live tables under ``root``.
 
-    ``trigger=None`` processes everything available, then stops (backfills).
+    The live tables are created in the catalog first when ``catalog_prefix``
+    is given.  ``trigger=None`` processes everything available, then stops
+    (backfills).
     """
-    tables = LiveTables(root)
+    tables = LiveTables(root, catalog_prefix)
+    tables.ensure_tables(messages.sparkSession)
 
     def fan_out(batch: DataFrame, batch_id: int) -> None:
         tables.write_micro_batch(batch, batch_id)

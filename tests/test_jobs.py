@@ -189,3 +189,16 @@ def test_counter_retention(spark):
     kept = P.expire_live_counters(spark, d, as_of=last.replace(tzinfo=dt.timezone.utc) if last.tzinfo is None else last)
     cutoff = last - dt.timedelta(days=1)
     assert kept.count() == counters.where(F.col("batch_time") > F.lit(cutoff)).count()
+
+
+def test_micro_batches_register_catalog_partitions(spark, tmp_path):
+    d = data_dir("sf0.001")
+    msgs = P.messages(spark, d)
+    tables = LiveTables(str(tmp_path / "live"), catalog_prefix="t_")
+    tables.ensure_tables(spark)
+    assert spark.table("t_flights_live").count() == 0
+    stamp = dt.datetime(2025, 6, 1, tzinfo=dt.timezone.utc)
+    audit = tables.write_micro_batch(msgs, 3, stamp)
+    tables.write_micro_batch(msgs, 3, stamp)
+    assert spark.table("t_flights_live").count() == audit["valid_flights"]
+    assert spark.table("t_live_airline_stats").count() == audit["airline_stat_rows"]
