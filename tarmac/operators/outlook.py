@@ -90,17 +90,15 @@ def _request_key(dims: Sequence[str], with_dow: bool) -> Column:
 
 
 def _candidates(requests: DataFrame, levels=LEVELS) -> DataFrame:
-    """Each request expanded into its back-off levels, with the group key of each."""
+    """Each request expanded into the back-off levels it tries, with the group key of each."""
     has_dow = F.col("dow").isNotNull()
     options = []
-    for level, dims, label in levels:
+    for level, dims, _ in levels:
         key = F.when(has_dow, _request_key(dims, True)).otherwise(_request_key(dims, False))
         tried = _airline_given() if level == 1 else F.lit(True)
-        options.append(F.when(tried, F.struct(F.lit(level).alias("level"), F.lit(label).alias("label"),
-                                              key.alias("key"))))
-    expanded = requests.select(*REQUEST_COLUMNS, F.explode(F.filter(F.array(*options), lambda x: x.isNotNull()))
-                               .alias("cand"))
-    return expanded.select(*REQUEST_COLUMNS, "cand.level", "cand.label", "cand.key.*")
+        options.append(F.when(tried, F.struct(F.lit(level).alias("level"), key.alias("key"))))
+    expanded = requests.select(*REQUEST_COLUMNS, F.explode(F.array(*options)).alias("cand"))
+    return expanded.where(F.col("cand").isNotNull()).select(*REQUEST_COLUMNS, "cand.level", "cand.key.*")
 
 
 def _level_sets() -> list[list[str]]:
