@@ -23,7 +23,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tarmac.operators import alerts as A
 from tarmac.operators import events as E
-from tarmac.streaming.sinks import LiveTables, _replace_batches
+from tarmac.streaming.sinks import LiveTables, _replace_batches, stream_key
 
 DEFAULT_TRIGGER = "5 seconds"
 
@@ -47,9 +47,10 @@ def start_live_stream(messages: DataFrame, root: str, checkpoint: str,
     """
     tables = LiveTables(root, catalog_prefix)
     tables.ensure_tables(messages.sparkSession)
+    stream = stream_key(checkpoint)
 
     def fan_out(batch: DataFrame, batch_id: int) -> None:
-        tables.write_micro_batch(batch, batch_id)
+        tables.write_micro_batch(batch, batch_id, stream=stream)
 
     writer = messages.writeStream.foreachBatch(fan_out).option("checkpointLocation", checkpoint)
     return _trigger(writer, trigger).start()
@@ -66,7 +67,7 @@ def start_volume_stream(messages: DataFrame, out: str, checkpoint: str, trigger:
     def save(batch: DataFrame, batch_id: int) -> None:
         rows = batch.select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
                             "flights", F.lit(batch_id).alias("batch"))
-        _replace_batches(rows, out)
+        _replace_batches(rows, out, ("batch",))
 
     writer = counts.writeStream.outputMode("update").foreachBatch(save).option("checkpointLocation", checkpoint)
     return _trigger(writer, trigger).start()
@@ -101,10 +102,10 @@ def start_alert_stream(messages: DataFrame, out: str, checkpoint: str, trigger:
             lo = updated.agg(F.min(F.unix_seconds("minute"))).first()[0]
             if lo is None:
                 return
-            _replace_batches(updated, minutes_path)
+            _replace_batches(updated, minutes_path, ("batch",))
             merged = _latest_minutes(spark, minutes_path)
             evaluations = A.alert_from_minutes(merged, since=lo + A.TICK_SECONDS)
-            _replace_batches(evaluations.withColumn("batch", F.lit(batch_id)), evals_path)
+            _replace_batches(evaluations.withColumn("batch", F.lit(batch_id)), evals_path, ("batch",))
         finally:
             updated.unpersist()
 

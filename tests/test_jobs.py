@@ -202,3 +202,16 @@ def test_micro_batches_register_catalog_partitions(spark, tmp_path):
     tables.write_micro_batch(msgs, 3, stamp)
     assert spark.table("t_flights_live").count() == audit["valid_flights"]
     assert spark.table("t_live_airline_stats").count() == audit["airline_stat_rows"]
+
+
+def test_streams_with_new_checkpoints_do_not_overwrite_each_other(spark, tmp_path):
+    from tarmac.streaming.sinks import stream_key
+    d = data_dir("sf0.001")
+    msgs = P.messages(spark, d)
+    tables = LiveTables(str(tmp_path / "live"))
+    first = stream_key(str(tmp_path / "ck1"))
+    second = stream_key(str(tmp_path / "ck2"))
+    assert first != second and first == stream_key(str(tmp_path / "ck1") + "/")
+    a = tables.write_micro_batch(msgs, 0, stream=first)
+    tables.write_micro_batch(msgs, 0, stream=second)
+    assert tables.live_rows(spark).count() == 2 * a["valid_flights"]
