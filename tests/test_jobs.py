@@ -215,3 +215,18 @@ def test_streams_with_new_checkpoints_do_not_overwrite_each_other(spark, tmp_pat
     a = tables.write_micro_batch(msgs, 0, stream=first)
     tables.write_micro_batch(msgs, 0, stream=second)
     assert tables.live_rows(spark).count() == 2 * a["valid_flights"]
+
+
+def test_bulk_rewrite_of_some_batches_keeps_the_rest(spark, tmp_path):
+    d = data_dir("sf0.001")
+    msgs = P.messages(spark, d)
+    tables = LiveTables(str(tmp_path / "live"))
+    tables.write_batches(msgs)
+    full_live, full_counters = _rows(tables.live_rows(spark)), _rows(tables.counters(spark))
+    batch_end = E.batch_time(F.col("ingest_time"))
+    some = msgs.where(F.second(batch_end) < 30)
+    tables.write_batches(some)
+    assert _rows(tables.live_rows(spark)) == full_live
+    assert _rows(tables.counters(spark)) == full_counters
+    files = [f for f in (tmp_path / "live" / "flights_live").rglob("*.parquet")]
+    assert len(files) < tables.live_rows(spark).select("batch").distinct().count()
