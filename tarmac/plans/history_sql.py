@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the history queries, used by the tests.
+"""Independent SQL (DuckDB dialect) for the history queries, used by the tests.
 
 Each constant states a query's result independently of the Spark code, over
 views named after the input tables.  Ratios are rounded from exact integers:

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the live queries, used by the tests.
+"""Independent SQL (DuckDB dialect) for the live queries, used by the tests.
 
 The event JSON is decoded with DuckDB's own JSON functions and explicit type
 checks, independently of Spark's ``from_json``.

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the outlook queries, used by the tests.
+"""Independent SQL (DuckDB dialect) for the outlook queries, used by the tests.
 
 These are deliberately brute force: every request is joined to the raw scored
 flights level by level, so they check the grouping-set design of
