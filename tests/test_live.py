@@ -164,3 +164,15 @@ def test_replay_equals_sum_of_splits(spark):
 def test_time_range_inclusive(spark):
     live = _live(spark, [_event(event_time=f"2025-06-01 00:00:{s:02d}") for s in (0, 10, 20)])
     assert L.time_range(live, "2025-06-01 00:00:00", "2025-06-01 00:00:10").count() == 2
+
+
+def test_times_do_not_depend_on_session_zone(spark):
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+        df = spark.createDataFrame([("2025-06-01 00:00:00",)], "t string")
+        from tarmac.functions import utc_timestamp, utc_text
+        row = df.select(F.unix_seconds(utc_timestamp(df.t)).alias("s"), utc_text(utc_timestamp(df.t)).alias("x")).first()
+        assert (row.s, row.x) == (1748736000, "2025-06-01 00:00:00")
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
