@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -40,7 +41,7 @@ def read_raw_csv(spark: SparkSession, root: str, file: str | None = None) -> Dat
         reader = reader.option("recursiveFileLookup", True).option("pathGlobFilter", "*.csv")
     try:
         df = reader.csv(path)
-    except Exception as exc:  # the reader raises on a missing path
+    except AnalysisException as exc:  # the reader raises on a missing path
         raise FileNotFoundError(f"no flight file matches {path}") from exc
     if "source_file" not in df.columns:
         # Path of each row's file relative to the root, from the file-source metadata column.
