@@ -3,9 +3,12 @@
 from tarmac.functions.dates import floor_time, iso_date, iso_weekday, utc_text, utc_timestamp, weekday_name
 from tarmac.functions.labels import (
     band,
+    block_label,
     code_label,
+    date_label,
     delay_category,
     dep_hour,
+    hour_label,
     normalize_airline,
     risk_level,
     route,
@@ -13,7 +16,9 @@ from tarmac.functions.labels import (
 )
 from tarmac.functions.numbers import (
     exact_sum,
+    finite_int,
     finite_or_null,
+    parse_decimal,
     round_mean,
     round_ratio,
     text_to_double,
@@ -21,7 +26,8 @@ from tarmac.functions.numbers import (
 )
 
 __all__ = [
-    "band", "code_label", "delay_category", "dep_hour", "exact_sum", "finite_or_null", "floor_time",
-    "iso_date", "iso_weekday", "normalize_airline", "risk_level", "round_mean", "round_ratio", "route",
-    "season", "text_to_double", "text_to_int", "utc_text", "utc_timestamp", "weekday_name",
+    "band", "block_label", "code_label", "date_label", "delay_category", "dep_hour", "exact_sum", "finite_int",
+    "finite_or_null", "floor_time", "hour_label", "iso_date", "iso_weekday", "normalize_airline",
+    "parse_decimal", "risk_level", "round_mean", "round_ratio", "route", "season", "text_to_double",
+    "text_to_int", "utc_text", "utc_timestamp", "weekday_name",
 ]
