@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark import StorageLevel
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
@@ -57,7 +58,7 @@ def split(rows: DataFrame, cutoff: dt.date = CUTOFF) -> tuple[DataFrame, DataFra
 
 
 def _spread(rows: DataFrame) -> DataFrame:
-    """Give the iterative fit at least one partition per core.
+    """Give the fit at least one partition per core.
 
     A large table already has many more partitions than cores and is left
     alone; a small one (a few files) would otherwise run every iteration on a
@@ -69,15 +70,22 @@ def _spread(rows: DataFrame) -> DataFrame:
 
 def train(facts: DataFrame, cutoff: dt.date = CUTOFF) -> tuple[PipelineModel, DataFrame]:
     """Fit on rows before ``cutoff``; return the model and (train_rows, test_rows, test_auc)."""
-    rows = labelled(facts)
-    train_rows, test_rows = split(rows, cutoff)
-    model = pipeline().fit(_spread(train_rows))
-    scored = model.transform(test_rows)
-    auc = BinaryClassificationEvaluator(rawPredictionCol="rawPrediction", labelCol="label",
-                                        metricName="areaUnderROC").evaluate(scored)
-    counts = rows.agg(F.count_if(F.col("FlightDate") < F.lit(cutoff)).alias("train_rows"),
-                      F.count_if(F.col("FlightDate") >= F.lit(cutoff)).alias("test_rows"))
-    summary = counts.select("train_rows", "test_rows", F.lit(float(auc)).alias("test_auc"))
+    # Fitting reads the rows several times (category indexing, regression,
+    # evaluation, counts); persisting the narrow labelled rows, spilling to
+    # disk when large, avoids re-parsing the raw text for each pass.
+    rows = _spread(labelled(facts)).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        train_rows, test_rows = split(rows, cutoff)
+        model = pipeline().fit(train_rows)
+        scored = model.transform(test_rows)
+        auc = BinaryClassificationEvaluator(rawPredictionCol="rawPrediction", labelCol="label",
+                                            metricName="areaUnderROC").evaluate(scored)
+        n_train, n_test = rows.agg(F.count_if(F.col("FlightDate") < F.lit(cutoff)),
+                                   F.count_if(F.col("FlightDate") >= F.lit(cutoff))).first()
+    finally:
+        rows.unpersist()
+    summary = rows.sparkSession.createDataFrame(
+        [(n_train, n_test, float(auc))], "train_rows bigint, test_rows bigint, test_auc double")
     return model, summary
 
 

@@ -8,6 +8,8 @@ by ``spark.checkpoint.dir`` (see ``tarmac.session``).
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -163,8 +165,13 @@ def _write_marts(spark: SparkSession, facts: DataFrame, root: str) -> tuple[dict
     part_path = f"{root.rstrip('/')}/_mart_partials"
     partials.write.mode("errorifexists").parquet(part_path)
     cut = spark.read.parquet(part_path)
-    paths = {mart: write_version(M.mart_from_all(cut, mart).coalesce(1), root, mart) for mart in M.MART_NAMES}
-    counts = {r.mart: r.rows for r in M.mart_row_counts(cut).collect()}
+    # The seven writes are independent small jobs; submitting them together
+    # overlaps their scheduling instead of running them one after another.
+    with ThreadPoolExecutor(max_workers=len(M.MART_NAMES)) as pool:
+        futures = {mart: pool.submit(write_version, M.mart_from_all(cut, mart).coalesce(1), root, mart)
+                   for mart in M.MART_NAMES}
+        counts = {r.mart: r.rows for r in M.mart_row_counts(cut).collect()}
+        paths = {mart: future.result() for mart, future in futures.items()}
     return paths, counts
 
 
