@@ -143,12 +143,11 @@ def batch_audit(messages: DataFrame) -> DataFrame:
     airline, reduced per (batch, airline), then per batch.
     """
     c = F.col
-    decoded = decode_events(messages_with_batch(messages), keep=["batch_time"])
-    valid = utc_timestamp(c("event_time")).isNotNull() & iso_date(c("flight_date")).isNotNull()
-    airline = normalize_airline(c("airline"))
-    tagged = decoded.select(
-        "batch_time", valid.alias("_valid"),
-        F.when(valid & (airline != UNKNOWN_AIRLINE), airline).alias("_named"),
+    flagged = flag_live_flights(decode_events(messages_with_batch(messages), keep=["batch_time"]),
+                                keep=["batch_time"])
+    tagged = flagged.select(
+        "batch_time", "_valid",
+        F.when(c("_valid") & (c("airline") != UNKNOWN_AIRLINE), c("airline")).alias("_named"),
     )
     per_airline = tagged.groupBy("batch_time", "_named").agg(
         F.count(F.lit(1)).alias("_n"), F.count_if("_valid").alias("_v"))
