@@ -21,20 +21,33 @@ DASHBOARD = dt.timedelta(minutes=30)
 TTL = dt.timedelta(days=1)
 
 
-def epoch_seconds(moment) -> float | None:
-    """A moment as Unix seconds.
+_EPOCH = dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)
+_MICROS = 1_000_000
+
+
+def epoch_micros(moment) -> int | None:
+    """A moment as whole Unix microseconds.
 
     Accepts Unix seconds, a ``datetime`` (naive ones are read as UTC) or
-    ``yyyy-MM-dd HH:mm:ss`` UTC text.  Working in epoch seconds keeps results
-    independent of the session and Python time zones.
+    ``yyyy-MM-dd HH:mm:ss`` UTC text.  Moments are carried as integer
+    microseconds (Spark's own timestamp unit), so they round-trip exactly and
+    results do not depend on the session or Python time zone.
     """
-    if moment is None or isinstance(moment, (int, float)):
-        return moment
+    if moment is None:
+        return None
+    if isinstance(moment, (int, float)):
+        return round(moment * _MICROS)
     if isinstance(moment, str):
         moment = dt.datetime.fromisoformat(moment)
     if moment.tzinfo is None:
         moment = moment.replace(tzinfo=dt.timezone.utc)
-    return moment.timestamp()
+    return (moment - _EPOCH) // dt.timedelta(microseconds=1)
+
+
+def epoch_seconds(moment) -> float | None:
+    """A moment as Unix seconds (see ``epoch_micros``)."""
+    micros = epoch_micros(moment)
+    return None if micros is None else micros / _MICROS
 
 
 def at(seconds: float) -> Column:
@@ -42,26 +55,35 @@ def at(seconds: float) -> Column:
     return F.timestamp_seconds(F.lit(seconds))
 
 
-def latest_time(df: DataFrame, column: str = "event_time") -> float | None:
-    """Largest value of ``column`` as Unix seconds (one scalar), or None when empty."""
-    micros = df.agg(F.max(F.unix_micros(F.col(column)))).first()[0]
-    return None if micros is None else micros / 1e6
+def at_micros(micros: int) -> Column:
+    """Timestamp literal for Unix microseconds (exact; constant-folded)."""
+    return F.timestamp_micros(F.lit(micros))
+
+
+def _span(span: dt.timedelta) -> int:
+    return span // dt.timedelta(microseconds=1)
+
+
+def latest_time(df: DataFrame, column: str = "event_time") -> int | None:
+    """Largest value of ``column`` as Unix microseconds (one scalar), or None when empty."""
+    return df.agg(F.max(F.unix_micros(F.col(column)))).first()[0]
 
 
-def resolve_as_of(df: DataFrame, as_of, column: str = "event_time") -> float | None:
-    return latest_time(df, column) if as_of is None else epoch_seconds(as_of)
+def resolve_as_of(df: DataFrame, as_of, column: str = "event_time") -> int | None:
+    """``as_of`` in microseconds; by default the largest ``column``."""
+    return latest_time(df, column) if as_of is None else epoch_micros(as_of)
 
 
-def in_range(df: DataFrame, as_of: float | None, span: dt.timedelta, column: str = "event_time") -> DataFrame:
-    """Rows with ``as_of - span <= column <= as_of``."""
+def in_range(df: DataFrame, as_of: int | None, span: dt.timedelta, column: str = "event_time") -> DataFrame:
+    """Rows with ``as_of - span <= column <= as_of`` (``as_of`` in microseconds)."""
     if as_of is None:
         return df.where(F.lit(False))
-    return df.where(F.col(column).between(at(as_of - span.total_seconds()), at(as_of)))
+    return df.where(F.col(column).between(at_micros(as_of - _span(span)), at_micros(as_of)))
 
 
 def time_range(df: DataFrame, start, end, column: str = "event_time") -> DataFrame:
-    """Rows with ``start <= column <= end`` (both ends included); moments as in ``epoch_seconds``."""
-    return df.where(F.col(column).between(at(epoch_seconds(start)), at(epoch_seconds(end))))
+    """Rows with ``start <= column <= end`` (both ends included); moments as in ``epoch_micros``."""
+    return df.where(F.col(column).between(at_micros(epoch_micros(start)), at_micros(epoch_micros(end))))
 
 
 def _operated() -> Column:
@@ -103,14 +125,14 @@ def live_cancellation_rate(live: DataFrame, as_of=None) -> DataFrame:
 def live_monitor_snapshot(live: DataFrame, as_of=None) -> DataFrame:
     """The four headline numbers at one moment, from one pass over the dashboard range."""
     as_of = resolve_as_of(live, as_of)
-    recent = F.col("event_time") >= at(as_of - RECENT.total_seconds()) if as_of is not None else F.lit(False)
+    recent = F.col("event_time") >= at_micros(as_of - _span(RECENT)) if as_of is not None else F.lit(False)
     return in_range(live, as_of, DASHBOARD).agg(
         F.count_if(recent).alias("flights"),
         F.count_if(F.col("arr_delay") > 15).alias("delayed_flights"),
         delay_rate_of(F.count_if(recent & _late_departure()), F.count_if(recent & _operated())).alias("delay_rate"),
         round_ratio(F.count_if(F.col("cancelled") == 1) * 100, F.count(F.lit(1)), 2, half_even=True)
         .alias("cancellation_rate"),
-    ).select((at(as_of) if as_of is not None else F.lit(None).cast("timestamp")).alias("as_of"), "*")
+    ).select((at_micros(as_of) if as_of is not None else F.lit(None).cast("timestamp")).alias("as_of"), "*")
 
 
 def severity_gauges(live: DataFrame, as_of=None) -> DataFrame:
@@ -198,4 +220,4 @@ def expire(df: DataFrame, as_of=None, ttl: dt.timedelta = TTL, column: str = "ev
     as_of = resolve_as_of(df, as_of, column)
     if as_of is None:
         return df
-    return df.where(F.col(column) > at(as_of - ttl.total_seconds()))
+    return df.where(F.col(column) > at_micros(as_of - _span(ttl)))

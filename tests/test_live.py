@@ -176,3 +176,11 @@ def test_times_do_not_depend_on_session_zone(spark):
         assert (row.s, row.x) == (1748736000, "2025-06-01 00:00:00")
     finally:
         spark.conf.set("spark.sql.session.timeZone", before)
+
+
+def test_microsecond_as_of_keeps_the_newest_row(spark):
+    from tarmac.operators.live import epoch_micros, in_range, latest_time
+    df = spark.createDataFrame([(1748736000123457,)], "m long").select(F.timestamp_micros("m").alias("event_time"))
+    newest = latest_time(df)
+    assert newest == 1748736000123457 == epoch_micros(1748736000.123457)
+    assert in_range(df, newest, L.RECENT).count() == 1
