@@ -33,6 +33,11 @@ EVENT_SCHEMA = (
     "cancellation_code string, distance double"
 )
 EVENT_FIELDS = [f.strip().split(" ")[0] for f in EVENT_SCHEMA.split(",")]
+TEXT_FIELDS = [f.strip().split(" ")[0] for f in EVENT_SCHEMA.split(",") if f.strip().endswith("string")]
+# Parsing schema: text fields are read as VARIANT so their JSON type can be
+# checked (a number where text is expected is a misfit); numbers stay typed.
+_PARSE_SCHEMA = ", ".join(f"{name} variant" if name in TEXT_FIELDS else f.strip()
+                          for f, name in zip(EVENT_SCHEMA.split(","), EVENT_FIELDS))
 MESSAGE_KEY = ["topic", "kafka_partition", "kafka_offset"]
 
 LIVE_COLUMNS = ["event_time", "flight_date", "airline", "origin", "dest", "route", "dep_time_blk",
@@ -51,18 +56,21 @@ def decode_events(messages: DataFrame, keep: Sequence[str] = MESSAGE_KEY) -> Dat
     value that is not one JSON object gives nulls in all fields.  NaN and
     infinite numbers become null.
     """
-    parsed = F.from_json(F.col("value").cast("string"), EVENT_SCHEMA)
-    # A one-element ``inline`` parses each message exactly once: filters on the
-    # decoded fields cannot be pushed below a generator, whereas below a plain
-    # projection Spark would inline (and re-run) the parse once per field used.
-    out = messages.select(*keep, F.inline(F.array(parsed)))
+    parsed = F.from_json(F.col("value").cast("string"), _PARSE_SCHEMA)
+    # One-element ``inline`` generators make each step run once per message:
+    # filters on decoded fields cannot be pushed below a generator, whereas
+    # below a plain projection Spark would inline (and re-run) the parse and
+    # the type checks once per use of a field.
+    raw = messages.select(*keep, F.inline(F.array(parsed)))
     fields = []
     for name in EVENT_FIELDS:
         col = F.col(name)
-        if name in ("dep_delay", "arr_delay", "distance"):
+        if name in TEXT_FIELDS:
+            col = F.when(F.schema_of_variant(col) == "STRING", F.variant_get(col, "$", "string"))
+        elif name in ("dep_delay", "arr_delay", "distance"):
             col = finite_or_null(col)
         fields.append(col.alias(name))
-    return out.select(*keep, *fields)
+    return raw.select(*keep, F.inline(F.array(F.struct(*fields))))
 
 
 def flag_live_flights(decoded: DataFrame, keep: Sequence[str] = ()) -> DataFrame:

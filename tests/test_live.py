@@ -51,10 +51,12 @@ def _live(spark, values):
 
 def test_decode_misfits_and_garbage(spark):
     # Malformed and mistyped messages made up for the test.
-    values = ['{"event_time": "x", "dep_delay": "12.5", "cancelled": 1.0, "distance": NaN}',
+    values = ['{"event_time": "x", "dep_delay": "12.5", "cancelled": 1.0, "distance": NaN, "airline": 5, '
+              '"origin": true, "dest": " LAX "}',
               '{bad', '', 'plain text', '{"dep_delay": Infinity, "arr_delay": -3, "cancelled": 2, "trace": "zz"}']
     rows = E.decode_events(_messages(spark, values)).orderBy("kafka_offset").collect()
     assert (rows[0].event_time, rows[0].dep_delay, rows[0].cancelled, rows[0].distance) == ("x", None, None, None)
+    assert (rows[0].airline, rows[0].origin, rows[0].dest) == (None, None, " LAX ")
     assert all(all(r[f] is None for f in E.EVENT_FIELDS) for r in rows[1:4])
     assert (rows[4].dep_delay, rows[4].arr_delay, rows[4].cancelled) == (None, -3.0, 2)
 
