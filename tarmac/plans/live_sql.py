@@ -202,3 +202,8 @@ SELECT batch_time, valid_flights AS live_rows, airline_stat_rows AS counter_rows
 """
 LIVE_STREAM_SQL = LIVE_FLIGHTS_SQL
 DELAY_ALERT_STREAM_SQL = DELAY_ALERT_SQL
+
+EXPIRE_LIVE_COUNTERS_SQL = f"""
+WITH c AS ({LIVE_AIRLINE_COUNTERS_SQL})
+SELECT * FROM c WHERE batch_time + INTERVAL 1 DAY > (SELECT max(batch_time) FROM c)
+"""

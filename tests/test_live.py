@@ -19,7 +19,7 @@ from tests.conftest import data_dir
 QUERIES = ["decode_flight_events", "live_flights", "live_airline_counters", "batch_audit", "live_flight_count",
            "live_delayed_count", "live_delay_rate", "live_cancellation_rate", "live_monitor_snapshot",
            "severity_gauges", "live_status_distribution", "live_delay_rate_by_airline",
-           "live_avg_arr_delay_by_airline", "live_cancellation_rate_by_airline", "expire_live",
+           "live_avg_arr_delay_by_airline", "live_cancellation_rate_by_airline", "expire_live", "expire_live_counters",
            "rolling_delay_rate"]
 ORDERED = ["live_volume", "latest_events", "delay_alert"]
 
