@@ -60,7 +60,11 @@ def start_live_stream(messages: DataFrame, root: str, checkpoint: str,
 
 def start_volume_stream(messages: DataFrame, out: str, checkpoint: str, trigger: str | None = DEFAULT_TRIGGER,
                         late_limit: str | None = None) -> StreamingQuery:
-    """Count live rows per 10-second bucket; each batch appends its updated buckets."""
+    """Count live rows per 10-second bucket; each batch appends its updated buckets.
+
+    Updates are ordered by batch id, so ``out`` must belong to this checkpoint
+    alone.
+    """
     counts = _live(messages, late_limit).groupBy(F.window("event_time", "10 seconds").alias("w")).agg(
         F.count(F.lit(1)).alias("flights"))
 
@@ -90,7 +94,8 @@ def start_alert_stream(messages: DataFrame, out: str, checkpoint: str, trigger:
     Minute counts are stateful (update mode).  After each batch, the ticks from
     the first updated minute to the newest tick are re-evaluated from the
     merged minute counts and appended under the batch id; readers keep the
-    latest evaluation per tick.
+    latest evaluation per tick.  Updates are ordered by batch id, so ``out``
+    must belong to this checkpoint alone.
     """
     minutes_path, evals_path = f"{out.rstrip('/')}/minutes", f"{out.rstrip('/')}/evaluations"
     minutes = A.minute_counts(_live(messages, late_limit))
