@@ -8,11 +8,15 @@ import uuid
 from pyspark.sql import SparkSession
 
 # Settings the jobs are tuned for.  AQE re-plans joins and shuffle widths from
-# runtime sizes and splits skewed partitions; the session clock is UTC.
+# runtime sizes and splits skewed partitions; streaming state lives in RocksDB
+# (off the JVM heap, checkpointed as changelogs); the session clock is UTC.
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
 }
 
