@@ -230,3 +230,20 @@ def test_bulk_rewrite_of_some_batches_keeps_the_rest(spark, tmp_path):
     assert _rows(tables.counters(spark)) == full_counters
     files = [f for f in (tmp_path / "live" / "flights_live").rglob("*.parquet")]
     assert len(files) < tables.live_rows(spark).select("batch").distinct().count()
+
+
+def test_month_predicates_split_evenly():
+    from tarmac.sources.jdbc import month_predicates
+    assert month_predicates() == [f"Month = {m}" for m in range(1, 13)]
+
+
+def test_dimension_broadcast_only_below_bound(spark):
+    from tarmac.operators.joins import join_dimension
+    facts = spark.createDataFrame([("AA",), ("BB",)], "code string")
+    dim = spark.createDataFrame([("AA", "Alpha"), ("BB", "Beta")], "k string, name string")
+    small = join_dimension(facts, dim, facts["code"] == dim["k"], max_rows=10)
+    large = join_dimension(facts, dim, facts["code"] == dim["k"], max_rows=1)
+    hinted = small._jdf.queryExecution().analyzed().toString()
+    plain = large._jdf.queryExecution().analyzed().toString()
+    assert "broadcast" in hinted.lower() and "broadcast" not in plain.lower()
+    assert sorted(map(tuple, small.collect())) == sorted(map(tuple, large.collect()))
