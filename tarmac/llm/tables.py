@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType, StructField, StructType
 
 from tarmac.session import run_dir
 
@@ -19,6 +20,12 @@ def stored(frame: DataFrame, name: str) -> DataFrame:
     return spark.read.schema(frame.schema).parquet(path)
 
 
+def with_column(frame: DataFrame, **columns: str) -> StructType:
+    """The schema of the rows with more columns, given by name and type."""
+    added = [StructField(name, DataType.fromDDL(kind)) for name, kind in columns.items()]
+    return StructType([*frame.schema.fields, *added])
+
+
 def connected_components(links: DataFrame) -> DataFrame:
     """(id, component_id) of every id in ``links`` (columns a, b): the smallest id it is connected to.
 
