@@ -4,9 +4,10 @@ A merge only ever builds a token of the vocabulary.  Two neighbouring bytes that
 token holds side by side therefore never end up in one token, and a text can be cut
 between them: the fragments are encoded on their own and their ids put one after another.
 
-The vocabulary has no token in which white space follows anything but white space, so
-every word with the space before it is a fragment, and frequent fragments are encoded
-once.  Fragments are cut further at all other byte pairs that no token holds.
+Such pairs are a letter before a punctuation mark or a digit, and anything before white
+space; that the vocabulary has no token across them is checked when it is loaded.  The
+fragments are then mostly single words, and frequent ones are encoded only once.  Long
+ones are cut further at all other byte pairs that no token holds.
 """
 
 from __future__ import annotations
@@ -23,14 +24,18 @@ from tokenizers import Tokenizer
 from tarmac.llm.tables import with_column
 from tarmac.llm.words import texts_of
 
-#: A run of white space with the word after it.  A cut lies between other characters and white space.
-FRAGMENT = re.compile(r"\s*\S+|\s+")
+LATIN = "A-Za-zÀ-ÖØ-öø-ɏ"
+#: A word of Latin letters with the space before it, or else white space with all that follows up to the next.
+FRAGMENT = re.compile(rf" ?[{LATIN}]++(?![^\x00-\x7f])|\s*\S+|\s+")
+WORD = re.compile(rf" ?[{LATIN}]+")
+#: Characters from which a fragment is cut further, and is not remembered.
+LONG = 32
 
 
 class FragmentEncoder(dict):
     """The ids of text fragments, as little-endian 32-bit integers; it starts afresh when full."""
 
-    def __init__(self, tokenizer_file: str, limit: int = 250_000):
+    def __init__(self, tokenizer_file: str, limit: int = 400_000):
         super().__init__()
         self.limit = limit
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
@@ -43,14 +48,20 @@ class FragmentEncoder(dict):
         self.bytes_of = {number: bytes(map(to_byte.__getitem__, token))
                          for token, number in vocabulary.items() if token not in self.special}
         self.bytes_of |= {number: token.content.encode() for number, token in added.items()}
-        if any(re.search(r"\S\s", data.decode(errors="ignore")) for data in self.bytes_of.values()):
-            raise ValueError("this vocabulary has tokens in which white space follows a word")
+        if any(len(FRAGMENT.findall(self.bytes_of[number].decode(errors="ignore"))) > 1 for number in vocabulary.values()):
+            raise ValueError("this vocabulary has tokens that reach across words")
 
     def __missing__(self, fragment: str) -> bytes:
-        ids = [token.id for word, _ in self.tokenizer.pre_tokenizer.pre_tokenize_str(fragment)
-               for part in self.cut(word) for token in self.tokenizer.model.tokenize(part)]
-        value = np.array(ids, "<u4").tobytes()
-        if len(fragment) <= 32:
+        if WORD.fullmatch(fragment):
+            words = [fragment.encode().decode("latin-1").translate(byte_characters())]
+        else:
+            words = [word for word, _ in self.tokenizer.pre_tokenizer.pre_tokenize_str(fragment)]
+        if short := len(fragment) <= LONG:
+            parts = words
+        else:
+            parts = [part for word in words for part in self.cut(word)]
+        value = np.array([token.id for part in parts for token in self.tokenizer.model.tokenize(part)], "<u4").tobytes()
+        if short:
             if len(self) >= self.limit:
                 self.clear()
             self[fragment] = value
