@@ -136,6 +136,7 @@ def with_benchmark_items(documents: DataFrame, benchmark: DataFrame) -> DataFram
 def _with_block(documents: DataFrame, block: list[tuple[int, bytes]]) -> DataFrame:
     shared = documents.sparkSession.sparkContext.broadcast(block)
     rest = documents.drop("items")
+    names = rest.columns
 
     def match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         items, template = Items(shared.value), Template()
@@ -143,6 +144,6 @@ def _with_block(documents: DataFrame, block: list[tuple[int, bytes]]) -> DataFra
             found = [sorted({*before, *items.in_text(text.split(), template)})
                      for text, before in zip(texts_of(batch, "text"), batch.column("items").to_pylist())]
             yield pa.RecordBatch.from_arrays(
-                [*batch.select(rest.columns).columns, pa.array(found, pa.list_(pa.int64()))], [*rest.columns, "items"])
+                [*batch.select(names).columns, pa.array(found, pa.list_(pa.int64()))], [*names, "items"])
 
-    return documents.select(*rest.columns, "items").mapInArrow(match, with_column(rest, items="array<bigint>"))
+    return documents.select(*names, "items").mapInArrow(match, with_column(rest, items="array<bigint>"))
