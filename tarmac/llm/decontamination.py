@@ -29,43 +29,46 @@ PLAIN_WORDS = 4
 #: Benchmark items that are sent to the executors at once, and their bytes; more items take more passes.
 BLOCK_ITEMS, BLOCK_BYTES = 20_000, 32_000_000
 
-NUMBER = re.compile(r"[$€£]?[+-]?[0-9][0-9.,:/]*(?:st|nd|rd|th)?%?")
-UNITS = frozenset("mm cm m km in ft mi mg g kg lb oz ml l s sec min h hr hours minutes seconds days weeks years "
-                  "dollars euros cents miles meters metres feet inches grams pounds liters litres percent degrees".split())
+NUMBER = re.compile(rb"[$]?[+-]?[0-9][0-9.,:/]*(?:st|nd|rd|th)?%?")
+UNITS = frozenset(b"mm cm m km in ft mi mg g kg lb oz ml l s sec min h hr hours minutes seconds days weeks years "
+                  b"dollars euros cents miles meters metres feet inches grams pounds liters litres percent degrees".split())
 NUMBER_SLOT, UNIT_SLOT, NAME_SLOT = 1, 2, 3
-EDGES = "\"'()[]{}.,;:!?*"
+EDGES, QUOTES, SENTENCE_ENDS = b"\"'()[]{}.,;:!?*", b"\"')]*", (b".", b"!", b"?", b":", b"|")
 
 
 class Template(dict):
-    """(hash, slot type, may be a name, ends a sentence) of each word as it stands; it starts afresh when full."""
+    """Hash, slot type and place in a sentence of each word as it stands; it starts afresh when full."""
 
-    def __init__(self, limit: int = 200_000):
+    def __init__(self, limit: int = 400_000):
         super().__init__()
-        self.limit, self.table = limit, np.zeros((limit, 4), np.uint64)
-
-    def __missing__(self, word: bytes) -> int:
-        text = word.decode(errors="replace")
-        core = text.strip(EDGES)
-        slot = NUMBER_SLOT if NUMBER.fullmatch(core) else UNIT_SLOT if core.lower() in UNITS else 0
-        name = not slot and core[:1].isupper() and core[1:].islower()
-        row = self[word] = len(self)
-        self.table[row] = (xxhash.xxh3_64_intdigest(core.lower().encode()), slot, name, text.rstrip("\"')]*")[-1:] in ".!?:|")
-        return row
+        self.limit = limit
+        self.hashes, self.slots = np.zeros(limit, np.uint64), np.zeros(limit, np.uint8)
+        self.names, self.ends = np.zeros(limit, bool), np.zeros(limit, bool)
+
+    def learn(self, words: list[bytes]) -> None:
+        rows = slice(len(self), len(self) + len(words))
+        cores = [word.strip(EDGES) for word in words]
+        self.hashes[rows] = [xxhash.xxh3_64_intdigest(core.lower()) for core in cores]
+        self.slots[rows] = [UNIT_SLOT if core.lower() in UNITS else NUMBER_SLOT if not core[:1].isalpha() and NUMBER.fullmatch(core) else 0
+                            for core in cores]
+        self.names[rows] = [core.istitle() for core in cores]
+        self.ends[rows] = [word.rstrip(QUOTES).endswith(SENTENCE_ENDS) for word in words]
+        self.update(zip(words, range(rows.start, rows.stop)))
 
     def of(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The hash and slot type of each word, and the hashes with slots in place.
 
         A capitalised word is a name unless it begins the text or a sentence.
         """
-        if len(self) + len(words) > self.limit:
-            self.clear()
-            if len(words) > self.limit:
-                self.limit = 2 * len(words)
-                self.table = np.zeros((self.limit, 4), np.uint64)
-        rows = self.table[np.fromiter(map(self.__getitem__, words), np.int64, len(words))]
-        slots = rows[:, 1].copy()
-        slots[1:][(rows[1:, 2] == 1) & (rows[:-1, 3] == 0)] = NAME_SLOT
-        return rows[:, 0], slots, np.where(slots > 0, slots, rows[:, 0])
+        missing = [word for word in set(words) if word not in self]
+        if len(self) + len(missing) > self.limit:
+            missing = list(set(words))
+            self.__init__(max(self.limit, len(missing)))
+        self.learn(missing)
+        rows = np.fromiter(map(self.__getitem__, words), np.int64, len(words))
+        values, slots = self.hashes[rows], self.slots[rows]
+        slots[1:][self.names[rows[1:]] & ~self.ends[rows[:-1]] & (slots[1:] == 0)] = NAME_SLOT
+        return values, slots, np.where(slots > 0, slots, values)
 
 
 class Items:
