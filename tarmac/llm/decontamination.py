@@ -62,8 +62,10 @@ class Template(dict):
         """
         missing = [word for word in set(words) if word not in self]
         if len(self) + len(missing) > self.limit:
+            self.clear()
             missing = list(set(words))
-            self.__init__(max(self.limit, len(missing)))
+            if len(missing) > self.limit:
+                self.__init__(len(missing))
         self.learn(missing)
         rows = np.fromiter(map(self.__getitem__, words), np.int64, len(words))
         values, slots = self.hashes[rows], self.slots[rows]
