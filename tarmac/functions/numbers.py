@@ -55,15 +55,9 @@ def exact_sum(c: Column) -> Column:
     """Aggregate: sum of a double column as a decimal, exact to ``SUM_SCALE`` digits.
 
     Summing doubles directly makes the total depend on the order rows meet in
-    the shuffle.  Each value is split into its whole part and its millionths,
-    both summed as longs (primitive, fast partial aggregation), and the two
-    totals are combined into a decimal once per group.
+    the shuffle.  A value beyond the decimal's range fails the query.
     """
-    unit = 10**SUM_SCALE
-    whole = c.try_cast("long")
-    frac = F.round((c - whole) * unit).try_cast("long")
-    total_frac = (F.sum(frac).cast("decimal(38,0)") / F.lit(unit)).cast(f"decimal(38,{SUM_SCALE})")
-    return (F.sum(whole).cast(f"decimal(38,{SUM_SCALE})") + total_frac).cast(f"decimal(38,{SUM_SCALE})")
+    return F.sum(c.cast(f"decimal(38,{SUM_SCALE})"))
 
 
 def round_ratio(num: Column, den: Column, dp: int, *, half_even: bool = False, scale: int = 0) -> Column:

@@ -36,8 +36,8 @@ EVENT_FIELDS = [f.strip().split(" ")[0] for f in EVENT_SCHEMA.split(",")]
 TEXT_FIELDS = [f.strip().split(" ")[0] for f in EVENT_SCHEMA.split(",") if f.strip().endswith("string")]
 # Parsing schema: text fields are read as VARIANT so their JSON type can be
 # checked (a number where text is expected is a misfit); numbers stay typed.
-_PARSE_SCHEMA = ", ".join(f"{name} variant" if name in TEXT_FIELDS else f.strip()
-                          for f, name in zip(EVENT_SCHEMA.split(","), EVENT_FIELDS))
+_FIELD_TYPES = ", ".join(f"{name}: variant" if name in TEXT_FIELDS else f.strip().replace(" ", ": ")
+                         for f, name in zip(EVENT_SCHEMA.split(","), EVENT_FIELDS))
 MESSAGE_KEY = ["topic", "kafka_partition", "kafka_offset"]
 
 LIVE_COLUMNS = ["event_time", "flight_date", "airline", "origin", "dest", "route", "dep_time_blk",
@@ -56,7 +56,11 @@ def decode_events(messages: DataFrame, keep: Sequence[str] = MESSAGE_KEY) -> Dat
     value that is not one JSON object gives nulls in all fields.  NaN and
     infinite numbers become null.
     """
-    parsed = F.from_json(F.col("value").cast("string"), _PARSE_SCHEMA)
+    # Inside brackets, whatever follows the first object makes the array longer
+    # or malformed, where a plain object would be read as far as it goes.
+    text = F.concat(F.lit("["), F.col("value").cast("string"), F.lit("]"))
+    values = F.from_json(text, f"array<struct<{_FIELD_TYPES}>>", {"allowSingleQuotes": "false"})
+    parsed = F.when(F.size(values) == 1, values[0])
     # One-element ``inline`` generators make each step run once per message:
     # filters on decoded fields cannot be pushed below a generator, whereas
     # below a plain projection Spark would inline (and re-run) the parse and

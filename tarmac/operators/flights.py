@@ -31,13 +31,6 @@ FLIGHT_SCHEMA = (
 )
 FLIGHT_COLUMNS = [f.strip().split(" ")[0] for f in FLIGHT_SCHEMA.split(",")]
 
-# Raw columns the fact table is built from (all others are never read).
-RAW_INPUT_COLUMNS = sorted(set(
-    list(INT_COLUMNS.values()) + ["FlightDate"] + TEXT_COLUMNS_A
-    + ["DepDelay", "DepDel15", "ArrDelay", "ArrDel15", "Cancelled", "CancellationCode",
-       "Diverted", "Distance"] + CAUSE_COLUMNS
-))
-
 
 def clean_flights(raw: DataFrame) -> DataFrame:
     """Typed fact rows from raw text rows (every raw column a string).

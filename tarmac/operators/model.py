@@ -79,7 +79,7 @@ def train(facts: DataFrame, cutoff: dt.date = CUTOFF) -> tuple[PipelineModel, Da
         model = pipeline().fit(train_rows)
         scored = model.transform(test_rows)
         auc = BinaryClassificationEvaluator(rawPredictionCol="rawPrediction", labelCol="label",
-                                            metricName="areaUnderROC").evaluate(scored)
+                                            metricName="areaUnderROC", numBins=0).evaluate(scored)
         n_train, n_test = rows.agg(F.count_if(F.col("FlightDate") < F.lit(cutoff)),
                                    F.count_if(F.col("FlightDate") >= F.lit(cutoff))).first()
     finally:
@@ -104,4 +104,4 @@ def auc_of(scored: DataFrame, since: dt.date = CUTOFF) -> float:
     """Area under the ROC curve of delay_probability against actual_delayed from ``since`` on."""
     rows = scored.where(F.col("FlightDate") >= F.lit(since)).select(
         F.col("delay_probability").alias("rawPrediction"), F.col("actual_delayed").cast("double").alias("label"))
-    return BinaryClassificationEvaluator(metricName="areaUnderROC").evaluate(rows)
+    return BinaryClassificationEvaluator(metricName="areaUnderROC", numBins=0).evaluate(rows)

@@ -8,6 +8,7 @@ by ``spark.checkpoint.dir`` (see ``tarmac.session``).
 
 from __future__ import annotations
 
+import uuid
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
@@ -28,13 +29,14 @@ FACT_SORT = ["FlightDate", "Origin", "Reporting_Airline"]
 DEFAULT_EXPECTED_ROWS = 14_080_680
 
 
-def raw_flights(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "flight_records")
+def raw_flights(spark: SparkSession, data_dir: str, csv: bool = False) -> DataFrame:
+    """Raw rows of the stored table, or of the CSV files below ``data_dir``."""
+    return R.read_raw_csv(spark, data_dir) if csv else read_table(spark, data_dir, "flight_records")
 
 
-def fact_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+def fact_rows(spark: SparkSession, data_dir: str, csv: bool = False) -> DataFrame:
     """Typed fact rows of the raw flight records (not stored)."""
-    return clean_flights(raw_flights(spark, data_dir))
+    return clean_flights(raw_flights(spark, data_dir, csv))
 
 
 def enriched_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -124,20 +126,22 @@ def label_airlines(df: DataFrame, carriers: DataFrame, code_col: str) -> DataFra
 
 # -- publishing jobs -------------------------------------------------------
 
-def _stage_fact(spark: SparkSession, data_dir: str, root: str) -> str:
-    return write_version(fact_rows(spark, data_dir), root, "flights", FACT_SORT, global_sort=True)
+def _stage_fact(spark: SparkSession, data_dir: str, root: str, csv: bool) -> str:
+    return write_version(fact_rows(spark, data_dir, csv), root, "flights", FACT_SORT, global_sort=True)
 
 
 def load_flight_history(spark: SparkSession, data_dir: str, table: str = "flights",
-                        root: str | None = None) -> DataFrame:
+                        root: str | None = None, csv: bool = False) -> DataFrame:
     """Clean the raw files into the fact table ``table``, replacing its contents.
 
+    With ``csv``, ``data_dir`` is a folder of monthly CSV files.
+
     The new rows are written sorted by FlightDate, Origin, Reporting_Airline
     into a fresh version folder; the table is then pointed at it, so a rerun
     replaces rather than duplicates.
     """
     root = root or run_dir(spark, "history")
-    path = _stage_fact(spark, data_dir, root)
+    path = _stage_fact(spark, data_dir, root, csv)
     publish(spark, table, FLIGHT_SCHEMA, path)
     return spark.table(table)
 
@@ -154,6 +158,13 @@ def _count_check(facts: DataFrame, expected: int) -> DataFrame:
     )
 
 
+def _mart(partials: DataFrame, facts: DataFrame, mart: str) -> DataFrame:
+    """One mart from the partial sums; the causes are listed even for an empty history."""
+    if mart == "agg_delay_cause" and partials.isEmpty():
+        return M.agg_delay_cause(_enrich(facts))
+    return M.mart_from_all(partials, mart)
+
+
 def _write_marts(spark: SparkSession, facts: DataFrame, root: str) -> tuple[dict[str, str], dict[str, int]]:
     """Compute all seven marts from one read of ``facts``; write each.
 
@@ -162,26 +173,29 @@ def _write_marts(spark: SparkSession, facts: DataFrame, root: str) -> tuple[dict
     mart paths and row counts.
     """
     partials = M.all_marts(_enrich(facts))
-    part_path = f"{root.rstrip('/')}/_mart_partials"
+    part_path = f"{root.rstrip('/')}/_mart_partials/{uuid.uuid4().hex}"
     partials.write.mode("errorifexists").parquet(part_path)
     cut = spark.read.parquet(part_path)
     # The seven writes are independent small jobs; submitting them together
     # overlaps their scheduling instead of running them one after another.
     with ThreadPoolExecutor(max_workers=len(M.MART_NAMES)) as pool:
-        futures = {mart: pool.submit(write_version, M.mart_from_all(cut, mart).coalesce(1), root, mart)
+        futures = {mart: pool.submit(write_version, _mart(cut, facts, mart), root, mart)
                    for mart in M.MART_NAMES}
-        counts = {r.mart: r.rows for r in M.mart_row_counts(cut).collect()}
+        counts = dict.fromkeys(M.MART_NAMES, 0) | {"agg_delay_cause": len(M.CAUSES)}
+        counts |= {r.mart: r.rows for r in M.mart_row_counts(cut).collect()}
         paths = {mart: future.result() for mart, future in futures.items()}
     return paths, counts
 
 
-def build_marts(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+def build_marts(spark: SparkSession, data_dir: str, root: str | None = None, table: str | None = None) -> DataFrame:
     """Read the fact rows once and replace the seven mart tables.
 
+    With ``table``, the facts are those of that stored table; else they are cleaned from the raw rows.
+
     Returns one row per mart with its row count.
     """
     root = root or run_dir(spark, "marts")
-    paths, counts = _write_marts(spark, fact_rows(spark, data_dir), root)
+    paths, counts = _write_marts(spark, spark.table(table) if table else fact_rows(spark, data_dir), root)
     for mart, path in paths.items():
         publish(spark, mart, schema_ddl(spark.read.parquet(path)), path)
     return spark.createDataFrame([(m, counts[m]) for m in M.MART_NAMES], "mart string, rows bigint")
@@ -192,21 +206,24 @@ class RowCountMismatch(RuntimeError):
 
 
 def refresh_history(spark: SparkSession, data_dir: str, expected_rows: int | None = None,
-                    root: str | None = None) -> DataFrame:
+                    root: str | None = None, csv: bool = False) -> DataFrame:
     """Clean, stage, gate on the row count, then publish the fact table and marts.
 
+    With ``csv``, ``data_dir`` is a folder of monthly CSV files.
+
     The fact rows are staged in a new version folder first.  Their count is
-    compared with ``expected_rows`` (by default the number of dated raw rows,
-    counted from the source independently of the write).  On a mismatch
+    compared with ``expected_rows`` (by default the number of dated raw rows as
+    the cleaning sees them, which catches a bad write but not a bad parse; give
+    an independent count in production).  On a mismatch
     ``RowCountMismatch`` is raised and no published table changes; otherwise
     the seven marts are built from the staged rows and all eight tables are
     published.  Returns (table_name, rows) per table.
     """
     root = root or run_dir(spark, "refresh")
-    fact_path = _stage_fact(spark, data_dir, root)
+    fact_path = _stage_fact(spark, data_dir, root, csv)
     staged = spark.read.parquet(fact_path)
     if expected_rows is None:
-        expected_rows = fact_rows(spark, data_dir).count()
+        expected_rows = fact_rows(spark, data_dir, csv).count()
     actual = staged.count()
     if actual != expected_rows:
         raise RowCountMismatch(f"fact table has {actual} rows, expected {expected_rows}")

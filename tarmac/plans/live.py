@@ -6,6 +6,8 @@ valid event time (or batch time for counter panels).
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -90,8 +92,8 @@ def latest_events(spark: SparkSession, data_dir: str, as_of=None, k: int = 50) -
     return L.latest_events(live_rows(spark, data_dir), as_of, k)
 
 
-def expire_live(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
-    return L.expire(live_rows(spark, data_dir), as_of)
+def expire_live(spark: SparkSession, data_dir: str, as_of=None, ttl: dt.timedelta = L.TTL) -> DataFrame:
+    return L.expire(live_rows(spark, data_dir), as_of, ttl)
 
 
 def expire_live_counters(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 
@@ -32,7 +34,7 @@ def score_flights(spark: SparkSession, data_dir: str, root: str | None = None,
     if model_path is None:
         model_path, _ = _fit(spark, data_dir, root)
     model = PipelineModel.load(model_path)
-    out = f"{root.rstrip('/')}/predictions"
+    out = f"{root.rstrip('/')}/predictions-{uuid.uuid4().hex}"
     ML.score(model, fact_rows(spark, data_dir)).write.mode("errorifexists").parquet(out)
     return spark.read.parquet(out)
 

@@ -34,19 +34,23 @@ def read_jdbc(spark: SparkSession, url: str, table: str, column: str | None = No
 
 
 def month_predicates(column: str = "Month", months: int = 12) -> list[str]:
-    """One predicate per month value, so each month is read by its own task."""
-    return [f"{column} = {m}" for m in range(1, months + 1)]
+    """One predicate per month value, so each month is read by its own task, and one for all other rows."""
+    return [*(f"{column} = {m}" for m in range(1, months + 1)),
+            f"{column} IS NULL OR {column} NOT BETWEEN 1 AND {months}"]
 
 
 def append_jdbc(df: DataFrame, url: str, table: str, batch_size: int = 50_000, writers: int = 2,
                 properties: dict | None = None) -> None:
-    """Append rows in batches of ``batch_size`` from at most ``writers`` connections."""
-    (df.write.mode("append").option("batchsize", batch_size).option("numPartitions", writers)
+    """Append rows in batches of ``batch_size`` from ``writers`` connections.
+
+    The rows are dealt to the writers by a shuffle, so that computing them keeps its own parallelism.
+    """
+    (df.repartition(writers).write.mode("append").option("batchsize", batch_size).option("numPartitions", writers)
      .jdbc(url, table, properties=dict(properties or {})))
 
 
 def replace_jdbc(df: DataFrame, url: str, table: str, batch_size: int = 50_000, writers: int = 2,
                  properties: dict | None = None) -> None:
     """Replace the rows of ``table`` (truncate, keeping its definition, then append)."""
-    (df.write.mode("overwrite").option("truncate", True).option("batchsize", batch_size)
+    (df.repartition(writers).write.mode("overwrite").option("truncate", True).option("batchsize", batch_size)
      .option("numPartitions", writers).jdbc(url, table, properties=dict(properties or {})))

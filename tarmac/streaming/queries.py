@@ -6,9 +6,7 @@
 * ``start_alert_stream`` -- per-minute delay counts, and after every batch the
   alert evaluations of every tick the batch could change.
 
-Late rows are never dropped: the aggregations run without a watermark unless
-``late_limit`` is given (set it to the live retention to bound state on a
-stream that runs for months).  Every sink keys its output by the micro-batch
+Late rows are never dropped: the aggregations run without a watermark.  Every sink keys its output by the micro-batch
 id and replaces that key on a retry, so a restart neither loses nor repeats
 rows.
 """
@@ -23,18 +21,21 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tarmac.operators import alerts as A
 from tarmac.operators import events as E
-from tarmac.streaming.sinks import LiveTables, _replace_batches, stream_key
+from tarmac.streaming.sinks import LiveTables, _replace_batches, read_written, stream_key
 
 DEFAULT_TRIGGER = "5 seconds"
 
+VOLUME_SCHEMA = "window_start timestamp, window_end timestamp, flights bigint, batch bigint"
+MINUTE_SCHEMA = "minute timestamp, rows bigint, operated bigint, late bigint, batch bigint"
+EVALUATION_SCHEMA = "tick timestamp, delay_rate double, state string, batch bigint"
+
 
 def _trigger(writer, trigger: str | None):
     return writer.trigger(availableNow=True) if trigger is None else writer.trigger(processingTime=trigger)
 
 
-def _live(messages: DataFrame, late_limit: str | None) -> DataFrame:
-    live = E.live_flights(E.decode_events(messages, keep=[]))
-    return live.withWatermark("event_time", late_limit) if late_limit else live
+def _live(messages: DataFrame) -> DataFrame:
+    return E.live_flights(E.decode_events(messages, keep=[]))
 
 
 def start_live_stream(messages: DataFrame, root: str, checkpoint: str,
@@ -58,14 +59,13 @@ def start_live_stream(messages: DataFrame, root: str, checkpoint: str,
 
 # -- ten-second volume ---------------------------------------------------------
 
-def start_volume_stream(messages: DataFrame, out: str, checkpoint: str, trigger: str | None = DEFAULT_TRIGGER,
-                        late_limit: str | None = None) -> StreamingQuery:
+def start_volume_stream(messages: DataFrame, out: str, checkpoint: str, trigger: str | None = DEFAULT_TRIGGER) -> StreamingQuery:
     """Count live rows per 10-second bucket; each batch appends its updated buckets.
 
     Updates are ordered by batch id, so ``out`` must belong to this checkpoint
     alone.
     """
-    counts = _live(messages, late_limit).groupBy(F.window("event_time", "10 seconds").alias("w")).agg(
+    counts = _live(messages).groupBy(F.window("event_time", "10 seconds").alias("w")).agg(
         F.count(F.lit(1)).alias("flights"))
 
     def save(batch: DataFrame, batch_id: int) -> None:
@@ -79,7 +79,7 @@ def start_volume_stream(messages: DataFrame, out: str, checkpoint: str, trigger:
 
 def read_volume(spark: SparkSession, out: str) -> DataFrame:
     """Current volume per bucket: the latest update of each bucket."""
-    rows = spark.read.parquet(out)
+    rows = read_written(spark, out, VOLUME_SCHEMA)
     return rows.groupBy("window_start").agg(
         F.max_by("window_end", "batch").alias("window_end"), F.max_by("flights", "batch").alias("flights")
     ).orderBy("window_start")
@@ -87,29 +87,34 @@ def read_volume(spark: SparkSession, out: str) -> DataFrame:
 
 # -- delay alert ---------------------------------------------------------------
 
-def start_alert_stream(messages: DataFrame, out: str, checkpoint: str, trigger: str | None = DEFAULT_TRIGGER,
-                       late_limit: str | None = None) -> StreamingQuery:
+def start_alert_stream(messages: DataFrame, out: str, checkpoint: str, trigger: str | None = DEFAULT_TRIGGER) -> StreamingQuery:
     """Keep per-minute delay counts and append the alert evaluations each batch can change.
 
     Minute counts are stateful (update mode).  After each batch, the ticks from
-    the first updated minute to the newest tick are re-evaluated from the
-    merged minute counts and appended under the batch id; readers keep the
-    latest evaluation per tick.  Updates are ordered by batch id, so ``out``
+    the first that changed, or the first not evaluated yet if that is earlier,
+    to the newest are evaluated from the merged minute counts and appended
+    under the batch id; readers keep the latest evaluation per tick.  Updates are ordered by batch id, so ``out``
     must belong to this checkpoint alone.
     """
     minutes_path, evals_path = f"{out.rstrip('/')}/minutes", f"{out.rstrip('/')}/evaluations"
-    minutes = A.minute_counts(_live(messages, late_limit))
+    minutes = A.minute_counts(_live(messages))
 
     def save(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         updated = batch.withColumn("batch", F.lit(batch_id)).persist()
         try:
-            lo = updated.agg(F.min(F.unix_seconds("minute"))).first()[0]
+            lo, hi = updated.agg(F.min(F.unix_seconds("minute")), F.max(F.unix_seconds("minute"))).first()
             if lo is None:
                 return
             _replace_batches(updated, minutes_path, ("batch",))
-            merged = _latest_minutes(spark, minutes_path)
-            evaluations = A.alert_from_minutes(merged, since=lo + A.TICK_SECONDS)
+            earlier = read_written(spark, evals_path, EVALUATION_SCHEMA).where(F.col("batch") < batch_id)
+            done = earlier.agg(F.max(F.unix_seconds("tick"))).first()[0]
+            if done is None:
+                evaluations = A.alert_from_minutes(_latest_minutes(spark, minutes_path))
+            else:
+                first, last = min(lo, done) + A.TICK_SECONDS, max(hi, done)
+                merged = _latest_minutes(spark, minutes_path, first - (A.WINDOW_MINUTES + 1) * A.TICK_SECONDS)
+                evaluations = A.alert_at_ticks(merged, first, last)
             _replace_batches(evaluations.withColumn("batch", F.lit(batch_id)), evals_path, ("batch",))
         finally:
             updated.unpersist()
@@ -118,14 +123,16 @@ def start_alert_stream(messages: DataFrame, out: str, checkpoint: str, trigger:
     return _trigger(writer, trigger).start()
 
 
-def _latest_minutes(spark: SparkSession, minutes_path: str) -> DataFrame:
-    rows = spark.read.parquet(minutes_path)
+def _latest_minutes(spark: SparkSession, minutes_path: str, since: int | None = None) -> DataFrame:
+    rows = read_written(spark, minutes_path, MINUTE_SCHEMA)
+    if since is not None:
+        rows = rows.where(F.col("minute") >= F.timestamp_seconds(F.lit(since)))
     return rows.groupBy("minute").agg(*[F.max_by(c, "batch").alias(c) for c in ("rows", "operated", "late")])
 
 
 def read_alerts(spark: SparkSession, out: str) -> DataFrame:
     """Current alert evaluation per tick: the latest one appended."""
-    rows = spark.read.parquet(f"{out.rstrip('/')}/evaluations")
+    rows = read_written(spark, f"{out.rstrip('/')}/evaluations", EVALUATION_SCHEMA)
     return rows.groupBy("tick").agg(F.max_by("delay_rate", "batch").alias("delay_rate"),
                                     F.max_by("state", "batch").alias("state")).orderBy("tick")
 

@@ -234,7 +234,7 @@ def test_bulk_rewrite_of_some_batches_keeps_the_rest(spark, tmp_path):
 
 def test_month_predicates_split_evenly():
     from tarmac.sources.jdbc import month_predicates
-    assert month_predicates() == [f"Month = {m}" for m in range(1, 13)]
+    assert month_predicates() == [*(f"Month = {m}" for m in range(1, 13)), "Month IS NULL OR Month NOT BETWEEN 1 AND 12"]
 
 
 def test_dimension_broadcast_only_below_bound(spark):
