@@ -155,7 +155,7 @@ def test_model_backed_outlook_matches_brute_force(spark, tmp_path):
     scored = MP.score_flights(spark, d, root=str(tmp_path))
     got = O.delay_outlook(scored, spark.read.parquet(f"{d}/outlook_requests.parquet")).toPandas()
     con = duckdb.connect()
-    con.execute(f"CREATE VIEW scored AS SELECT * FROM read_parquet('{tmp_path}/predictions/*.parquet')")
+    con.execute(f"CREATE VIEW scored AS SELECT * FROM read_parquet('{tmp_path}/predictions-*/*.parquet')")
     con.execute(f"CREATE VIEW outlook_requests AS SELECT * FROM read_parquet('{d}/outlook_requests.parquet')")
     want = con.execute(S.delay_outlook_sql(30, scores="scored")).fetchdf()
     cols = ["request_id", "level", "label", "n", "exact"]
