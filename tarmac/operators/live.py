@@ -1,9 +1,9 @@
 """Live dashboard metrics over live flight rows and per-batch airline counters.
 
-Each panel is a filter on a time range followed by one small aggregate, so it
-reads only the rows in range (the predicate is a literal and reaches the scan
-of a stored live table).  ``as_of`` defaults to the largest event time; that
-one scalar is computed first so the range filter stays a literal.
+Each panel is a small aggregate over a time range that ends at ``as_of``.  With a
+given ``as_of`` the range is a literal that reaches the scan of a stored live
+table.  By default ``as_of`` is the largest event time: the rows are then reduced
+once to counts per second, and both that moment and the range come from the counts.
 """
 
 from __future__ import annotations
@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from tarmac.functions import band, exact_sum, floor_time, round_mean, round_ratio
 from tarmac.functions.labels import CANCELLATION_RATE_CUTS, DELAY_RATE_CUTS, DELAYED, SEVERE
+from tarmac.session import settled
 
 RECENT = dt.timedelta(minutes=5)
 DASHBOARD = dt.timedelta(minutes=30)
@@ -99,40 +100,72 @@ def delay_rate_of(late: Column, operated: Column) -> Column:
     return round_ratio(late * 100, operated, 1, half_even=True)
 
 
+def status_of() -> Column:
+    return F.when(F.col("cancelled") == 1, F.lit("Cancelled")).otherwise(F.col("delay_category"))
+
+
+def second_counts(live: DataFrame) -> DataFrame:
+    """Live rows counted per second, airline and status; the counts add up to those of any longer range."""
+    return live.groupBy("event_time", "airline", status_of().alias("status")).agg(
+        F.count(F.lit(1)).alias("flights"),
+        F.count_if(F.col("arr_delay") > 15).alias("late_arrivals"),
+        F.count_if(_operated()).alias("operated"),
+        F.count_if(_late_departure()).alias("late_departures"),
+        F.count_if(F.col("cancelled") == 1).alias("cancellations"))
+
+
+def counts_until(live: DataFrame, as_of, span: dt.timedelta) -> tuple[DataFrame, int | None]:
+    """The ``second_counts`` of the ``span`` up to ``as_of``, and ``as_of`` in microseconds."""
+    if as_of is None:
+        counts = settled(second_counts(live))
+        as_of = latest_time(counts)
+    else:
+        as_of = epoch_micros(as_of)
+        counts = second_counts(in_range(live, as_of, span))
+    return in_range(counts, as_of, span), as_of
+
+
+def _total(counts: Column | str) -> Column:
+    return F.coalesce(F.sum(counts), F.lit(0))
+
+
+def cancellation_rate_of() -> Column:
+    """100 x cancelled / all flights of ``second_counts``, 2 decimals, ties to even."""
+    return round_ratio(F.sum("cancellations") * 100, F.sum("flights"), 2, half_even=True)
+
+
 def live_flight_count(live: DataFrame, as_of=None) -> DataFrame:
-    as_of = resolve_as_of(live, as_of)
-    return in_range(live, as_of, RECENT).agg(F.count(F.lit(1)).alias("flights"))
+    counts, _ = counts_until(live, as_of, RECENT)
+    return counts.agg(_total("flights").alias("flights"))
 
 
 def live_delayed_count(live: DataFrame, as_of=None) -> DataFrame:
-    as_of = resolve_as_of(live, as_of)
-    return in_range(live, as_of, DASHBOARD).agg(F.count_if(F.col("arr_delay") > 15).alias("delayed_flights"))
+    counts, _ = counts_until(live, as_of, DASHBOARD)
+    return counts.agg(_total("late_arrivals").alias("delayed_flights"))
 
 
 def live_delay_rate(live: DataFrame, as_of=None) -> DataFrame:
-    as_of = resolve_as_of(live, as_of)
-    return in_range(live, as_of, RECENT).agg(
-        delay_rate_of(F.count_if(_late_departure()), F.count_if(_operated())).alias("delay_rate"))
+    counts, _ = counts_until(live, as_of, RECENT)
+    return counts.agg(delay_rate_of(F.sum("late_departures"), F.sum("operated")).alias("delay_rate"))
 
 
 def live_cancellation_rate(live: DataFrame, as_of=None) -> DataFrame:
-    as_of = resolve_as_of(live, as_of)
-    return in_range(live, as_of, DASHBOARD).agg(
-        round_ratio(F.count_if(F.col("cancelled") == 1) * 100, F.count(F.lit(1)), 2, half_even=True)
-        .alias("cancellation_rate"))
+    counts, _ = counts_until(live, as_of, DASHBOARD)
+    return counts.agg(cancellation_rate_of().alias("cancellation_rate"))
 
 
 def live_monitor_snapshot(live: DataFrame, as_of=None) -> DataFrame:
     """The four headline numbers at one moment, from one pass over the dashboard range."""
-    as_of = resolve_as_of(live, as_of)
-    recent = F.col("event_time") >= at_micros(as_of - _span(RECENT)) if as_of is not None else F.lit(False)
-    return in_range(live, as_of, DASHBOARD).agg(
-        F.count_if(recent).alias("flights"),
-        F.count_if(F.col("arr_delay") > 15).alias("delayed_flights"),
-        delay_rate_of(F.count_if(recent & _late_departure()), F.count_if(recent & _operated())).alias("delay_rate"),
-        round_ratio(F.count_if(F.col("cancelled") == 1) * 100, F.count(F.lit(1)), 2, half_even=True)
-        .alias("cancellation_rate"),
-    ).select((at_micros(as_of) if as_of is not None else F.lit(None).cast("timestamp")).alias("as_of"), "*")
+    counts, as_of = counts_until(live, as_of, DASHBOARD)
+    moment = at_micros(as_of) if as_of is not None else F.lit(None).cast("timestamp")
+    recent = F.unix_micros("event_time") >= F.unix_micros(moment) - _span(RECENT)
+    return counts.agg(
+        _total(F.when(recent, F.col("flights"))).alias("flights"),
+        _total("late_arrivals").alias("delayed_flights"),
+        delay_rate_of(F.sum(F.when(recent, F.col("late_departures"))), F.sum(F.when(recent, F.col("operated"))))
+        .alias("delay_rate"),
+        cancellation_rate_of().alias("cancellation_rate"),
+    ).select(moment.alias("as_of"), "*")
 
 
 def severity_gauges(live: DataFrame, as_of=None) -> DataFrame:
@@ -144,15 +177,10 @@ def severity_gauges(live: DataFrame, as_of=None) -> DataFrame:
     )
 
 
-def status_of() -> Column:
-    return F.when(F.col("cancelled") == 1, F.lit("Cancelled")).otherwise(F.col("delay_category"))
-
-
 def live_status_distribution(live: DataFrame, as_of=None) -> DataFrame:
     """Rows of the dashboard range per status with each status's share of the total."""
-    as_of = resolve_as_of(live, as_of)
-    counts = in_range(live, as_of, DASHBOARD).groupBy(status_of().alias("status")).agg(
-        F.count(F.lit(1)).alias("flights"))
+    counts, _ = counts_until(live, as_of, DASHBOARD)
+    counts = counts.groupBy("status").agg(F.sum("flights").alias("flights"))
     # At most four rows, so a whole-frame window costs nothing.
     total = F.sum("flights").over(Window.partitionBy())
     return counts.select("status", "flights", (F.col("flights") * 100.0 / total).alias("pct")) \
@@ -161,6 +189,8 @@ def live_status_distribution(live: DataFrame, as_of=None) -> DataFrame:
 
 def live_delay_rate_by_airline(counters: DataFrame, as_of=None) -> DataFrame:
     """Ratio of summed counters per airline over the last 30 minutes of batches."""
+    if as_of is None:
+        counters = settled(counters)
     as_of = resolve_as_of(counters, as_of, "batch_time")
     merged = in_range(counters, as_of, DASHBOARD, "batch_time").groupBy("airline").agg(
         delay_rate_of(F.sum("delayed_flights"), F.sum("flights")).alias("delay_rate"))
@@ -180,22 +210,17 @@ def live_avg_arr_delay_by_airline(live: DataFrame) -> DataFrame:
 
 
 def live_cancellation_rate_by_airline(live: DataFrame, as_of=None) -> DataFrame:
-    as_of = resolve_as_of(live, as_of)
-    rows = _named(in_range(live, as_of, DASHBOARD))
-    return rows.groupBy("airline").agg(
-        F.count(F.lit(1)).alias("flights"),
-        round_ratio(F.count_if(F.col("cancelled") == 1) * 100, F.count(F.lit(1)), 2, half_even=True)
-        .alias("cancellation_rate"),
+    counts, _ = counts_until(live, as_of, DASHBOARD)
+    return _named(counts).groupBy("airline").agg(
+        F.sum("flights").alias("flights"), cancellation_rate_of().alias("cancellation_rate"),
     ).orderBy(F.desc("cancellation_rate"), "airline")
 
 
 def live_volume(live: DataFrame, as_of=None, bucket_seconds: int = 10, span: dt.timedelta | None = DASHBOARD) -> DataFrame:
     """Rows per epoch-aligned 10-second bucket of event_time, ascending; ``span=None`` for no range."""
-    if span is not None:
-        as_of = resolve_as_of(live, as_of)
-        live = in_range(live, as_of, span)
-    return live.groupBy(floor_time(F.col("event_time"), bucket_seconds).alias("time")).agg(
-        F.count(F.lit(1)).alias("flights")).orderBy("time")
+    counts = second_counts(live) if span is None else counts_until(live, as_of, span)[0]
+    return counts.groupBy(floor_time(F.col("event_time"), bucket_seconds).alias("time")).agg(
+        F.sum("flights").alias("flights")).orderBy("time")
 
 
 LATEST_COLUMNS = ["event_time", "airline", "origin", "dest", "dep_delay", "arr_delay", "cancelled", "delay_category"]
@@ -207,9 +232,14 @@ def latest_events(live: DataFrame, as_of=None, k: int = 50) -> DataFrame:
     ``orderBy(...).limit(k)`` plans as a top-k (TakeOrderedAndProject): each
     task keeps only its k best rows, so nothing large reaches one task.
     """
-    as_of = resolve_as_of(live, as_of)
     order = [F.desc("event_time")] + [F.asc_nulls_first(c) for c in LATEST_COLUMNS[1:]]
-    return in_range(live, as_of, DASHBOARD).select(*LATEST_COLUMNS).orderBy(*order).limit(k)
+    if as_of is not None:
+        return in_range(live, epoch_micros(as_of), DASHBOARD).select(*LATEST_COLUMNS).orderBy(*order).limit(k)
+    # The newest rows tell the newest moment, so the range is checked on those k rows alone.
+    newest = live.select(*LATEST_COLUMNS).orderBy(*order).limit(k)
+    latest = F.max(F.unix_micros("event_time")).over(Window.partitionBy())
+    return newest.withColumn("_latest", latest).where(
+        F.unix_micros("event_time") >= F.col("_latest") - _span(DASHBOARD)).drop("_latest").orderBy(*order)
 
 
 def expire(df: DataFrame, as_of=None, ttl: dt.timedelta = TTL, column: str = "event_time") -> DataFrame:
@@ -221,3 +251,25 @@ def expire(df: DataFrame, as_of=None, ttl: dt.timedelta = TTL, column: str = "ev
     if as_of is None:
         return df
     return df.where(F.col(column) > at_micros(as_of - _span(ttl)))
+
+
+def against_history(live: DataFrame, history: DataFrame) -> DataFrame:
+    """Delay rate per origin and departure block, live and in the past, and the difference in points.
+
+    Both inputs have origin, dep_time_blk, dep_delay and cancelled.  They are
+    counted per airport and block before they meet, so no flight row is joined.
+    """
+    place = ["origin", "dep_time_blk"]
+
+    def counted(flights: DataFrame, prefix: str) -> DataFrame:
+        flown = flights.where(_operated()).dropna(subset=place)
+        return flown.groupBy(*place).agg(
+            F.count(F.lit(1)).alias(f"{prefix}_flights"), F.count_if(F.col("dep_delay") >= 15).alias(f"{prefix}_late"))
+
+    exact = {name: F.col(name).cast("decimal(18,0)") for name in ("live_flights", "live_late", "usual_flights", "usual_late")}
+    difference = exact["live_late"] * exact["usual_flights"] - exact["usual_late"] * exact["live_flights"]
+    return counted(live, "live").join(counted(history, "usual"), place, "left").select(
+        *place, "live_flights", round_ratio(F.col("live_late") * 100, F.col("live_flights"), 2).alias("live_rate"),
+        F.coalesce("usual_flights", F.lit(0)).alias("usual_flights"),
+        round_ratio(F.col("usual_late") * 100, F.col("usual_flights"), 2).alias("usual_rate"),
+        round_ratio(difference * 100, exact["live_flights"] * exact["usual_flights"], 2).alias("diff_points"))

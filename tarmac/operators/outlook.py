@@ -41,7 +41,8 @@ MIN_SAMPLE = 30
 CURVE_MIN_N = 10
 CURVE_MIN_BLOCKS = 3
 
-REQUEST_COLUMNS = ["request_id", "origin", "dest", "block", "airline", "dow"]
+QUESTION_COLUMNS = ["origin", "dest", "block", "airline", "dow"]
+REQUEST_COLUMNS = ["request_id", *QUESTION_COLUMNS]
 
 
 def gid(dims: Sequence[str]) -> int:
@@ -89,7 +90,7 @@ def _request_key(dims: Sequence[str], with_dow: bool) -> Column:
     return F.struct(*fields)
 
 
-def _candidates(requests: DataFrame, levels=LEVELS) -> DataFrame:
+def _candidates(requests: DataFrame, keep: Sequence[str], levels=LEVELS) -> DataFrame:
     """Each request expanded into the back-off levels it tries, with the group key of each."""
     has_dow = F.col("dow").isNotNull()
     options = []
@@ -97,8 +98,8 @@ def _candidates(requests: DataFrame, levels=LEVELS) -> DataFrame:
         key = F.when(has_dow, _request_key(dims, True)).otherwise(_request_key(dims, False))
         tried = _airline_given() if level == 1 else F.lit(True)
         options.append(F.when(tried, F.struct(F.lit(level).alias("level"), key.alias("key"))))
-    expanded = requests.select(*REQUEST_COLUMNS, F.explode(F.array(*options)).alias("cand"))
-    return expanded.where(F.col("cand").isNotNull()).select(*REQUEST_COLUMNS, "cand.level", "cand.key.*")
+    expanded = requests.select(*keep, F.explode(F.array(*options)).alias("cand"))
+    return expanded.where(F.col("cand").isNotNull()).select(*keep, "cand.level", "cand.key.*")
 
 
 def _level_sets() -> list[list[str]]:
@@ -134,26 +135,29 @@ def segment_stats(preds: DataFrame, requests: DataFrame) -> DataFrame:
     return joined.select("request_id", *_stats(F.col("n"), F.col("sum_p"), F.col("n_a"), F.col("sum_a")))
 
 
-def delay_outlook(preds: DataFrame, requests: DataFrame, min_sample: int = MIN_SAMPLE) -> DataFrame:
+def delay_outlook(preds: DataFrame, requests: DataFrame, min_sample: int = MIN_SAMPLE,
+                  keep: Sequence[str] = REQUEST_COLUMNS) -> DataFrame:
     """Answer each request from the first back-off level holding ``min_sample`` flights.
 
+    Requests are told apart by their ``keep`` columns, which are returned.
+
     If no level is large enough the last non-empty level answers; if all are
     empty the answer columns are null.  ``exact`` is true when the first level
     tried answered.
     """
     groups = group_sums(preds, _level_sets())
-    joined = _join_groups(_candidates(requests), groups)
+    joined = _join_groups(_candidates(requests, keep), groups)
     n = F.coalesce(F.col("n"), F.lit(0))
     # Smaller priority wins: big-enough levels in order, then non-empty ones from the last.
     priority = F.when(n >= min_sample, F.col("level")).when(n > 0, 20 - F.col("level"))
     # Primitive min_by values keep this a hash aggregate; the label follows from the level.
-    chosen = joined.groupBy(*REQUEST_COLUMNS).agg(
+    chosen = joined.groupBy(*keep).agg(
         *[F.min_by(F.col(c), priority).alias(c) for c in ("level", "n", "sum_p", "n_a", "sum_a")],
         F.min("level").alias("first_level"))
     labels = F.array(*[F.lit(label) for _, _, label in LEVELS])
     level = F.col("level")
     return chosen.select(
-        *REQUEST_COLUMNS, level,
+        *keep, level,
         F.when(level.isNotNull(), F.element_at(labels, level)).alias("label"),
         F.col("n").cast("long").alias("n"),
         (F.col("sum_p") / F.col("n")).alias("p"),
@@ -162,6 +166,53 @@ def delay_outlook(preds: DataFrame, requests: DataFrame, min_sample: int = MIN_S
     )
 
 
+def questions(requests: DataFrame) -> DataFrame:
+    """The distinct questions of the requests, each with the number of ``requests`` that ask it."""
+    return requests.groupBy(*QUESTION_COLUMNS).agg(F.count(F.lit(1)).alias("requests"))
+
+
+def outlook_mart(preds: DataFrame) -> DataFrame:
+    """n, p, a of every group that ``delay_outlook`` can answer from, over all days and per ISO weekday.
+
+    Groups of level 1 need an airline.
+    """
+    level = F.create_map(*[F.lit(x) for number, dims, _ in LEVELS for key in (dims, (*dims, "k_dow")) for x in (gid(key), number)])
+    groups = group_sums(preds, _level_sets()).withColumn("level", level[F.col("gid").cast("int")])
+    named = F.col("k_airline").isNotNull() & (F.col("k_airline") != "")
+    return groups.where((F.col("level") > 1) | named).select(
+        "level", F.col("k_dow").alias("dow"), F.col("k_airline").alias("airline"), F.col("k_origin").alias("origin"),
+        F.col("k_dest").alias("dest"), F.col("k_block").alias("block"),
+        *_stats(F.col("n"), F.col("sum_p"), F.col("n_a"), F.col("sum_a")))
+
+
+def score_quality_by_month(preds: DataFrame) -> DataFrame:
+    """Per month, how well the probabilities fit what happened: means, Brier score and exact AUC.
+
+    The AUC needs, for every probability, the punctual flights with a lower one.
+    They are summed over ranges of probabilities first and then within each range,
+    so no task has to put a whole month in order.
+    """
+    c = F.col
+    month = ["year", "month"]
+    known = preds.where(c("actual_delayed").isin(0, 1)).select(
+        F.year("FlightDate").alias("year"), F.month("FlightDate").alias("month"),
+        c("delay_probability").alias("p"), c("actual_delayed").alias("late"))
+    scores = known.groupBy(*month, "p").agg(F.count(F.lit(1)).alias("n"), F.sum("late").alias("late"))
+    scores = scores.withColumn("punctual", c("n") - c("late")).withColumn("range", F.floor(c("p") * 1024))
+    ranges = scores.groupBy(*month, "range").agg(F.sum("punctual").alias("punctual"))
+    before = Window.partitionBy(*month).orderBy("range").rowsBetween(Window.unboundedPreceding, -1)
+    ranges = ranges.select(*month, "range", F.coalesce(F.sum("punctual").over(before), F.lit(0)).alias("below"))
+    within = Window.partitionBy(*month, "range").orderBy("p").rowsBetween(Window.unboundedPreceding, -1)
+    placed = scores.withColumn("inside", F.coalesce(F.sum("punctual").over(within), F.lit(0))).join(ranges, [*month, "range"])
+    won = c("late").cast("double") * (c("below") + c("inside") + c("punctual") / 2)
+    n, late = F.sum("n"), F.sum("late")
+    error = c("late") * (1 - c("p")) * (1 - c("p")) + c("punctual") * c("p") * c("p")
+    pairs = late.cast("double") * F.sum("punctual")
+    return placed.groupBy(*month).agg(
+        n.alias("n"), (F.sum(c("p") * c("n")) / n).alias("p"), (late / n).alias("a"), (F.sum(error) / n).alias("brier"),
+        F.when(pairs > 0, F.sum(won) / pairs).alias("auc")).orderBy(*month)
+
+
 def overall_mean(preds: DataFrame) -> float | None:
     """Mean delay probability of all scored flights (one scalar)."""
     return preds.agg(F.avg("delay_probability")).first()[0]
@@ -218,47 +269,29 @@ def day_curve(preds: DataFrame, requests: DataFrame, min_n: int = CURVE_MIN_N,
     """Per request, its route's block curve, or its origin's when the route keeps < 3 blocks.
 
     Airline is ignored; a given weekday filters the rows.  Blocks need
-    ``min_n`` flights.  The number of surviving blocks per route comes from a
-    window partitioned by route, not from a driver loop.
+    ``min_n`` flights.  A curve is one row with its few blocks as an array, whose
+    length decides the fallback, so the scores are read and rolled up once.
     """
-    route_dims = ["k_origin", "k_dest", "k_block"]
-    origin_dims = ["k_origin", "k_block"]
-    sets = [route_dims, route_dims + ["k_dow"], origin_dims, origin_dims + ["k_dow"]]
-    curves = group_sums(preds, sets).where(F.col("n") >= min_n)
-    route_gids = [gid(route_dims), gid(route_dims + ["k_dow"])]
-    per_route = Window.partitionBy("gid", "k_origin", "k_dest", "k_dow")
-    curves = curves.withColumn(
-        "blocks", F.when(F.col("gid").isin(route_gids), F.count(F.lit(1)).over(per_route)))
-    # Which routes (with or without weekday) keep enough blocks: one row per route key.
-    strong = curves.where(F.col("blocks") >= min_blocks).select("gid", "k_origin", "k_dest", "k_dow").distinct()
-
-    has_dow = F.col("dow").isNotNull()
-    req = requests.select("request_id", "origin", "dest", "block", "dow")
-    route_gid = F.when(has_dow, gid(route_dims + ["k_dow"])).otherwise(gid(route_dims))
-    keyed = req.select("*", route_gid.alias("gid"), F.col("origin").alias("k_origin"),
-                       F.col("dest").alias("k_dest"), F.col("dow").cast("int").alias("k_dow"))
-    cond = [keyed["gid"] == strong["gid"], keyed["k_origin"] == strong["k_origin"],
-            keyed["k_dest"] == strong["k_dest"], keyed["k_dow"].eqNullSafe(strong["k_dow"])]
-    scoped = keyed.join(strong.withColumn("_route", F.lit(True)), cond, "left").select(
-        keyed["request_id"], keyed["block"], keyed["k_origin"], keyed["k_dest"], keyed["k_dow"],
-        keyed["gid"].alias("route_gid"),
-        F.when(F.col("_route"), "route").otherwise("origin").alias("scope"))
-    origin_gid = F.when(F.col("k_dow").isNotNull(), gid(origin_dims + ["k_dow"])).otherwise(gid(origin_dims))
-    lookup = scoped.select(
-        "request_id", "block", "scope",
-        F.when(F.col("scope") == "route", F.col("route_gid")).otherwise(origin_gid).alias("gid"),
-        "k_origin",
-        F.when(F.col("scope") == "route", F.col("k_dest")).alias("k_dest"),
-        "k_dow")
-    cv = curves.select(F.col("gid").alias("_gid"), F.col("k_origin").alias("_o"), F.col("k_dest").alias("_d"),
-                       F.col("k_dow").alias("_w"), F.col("k_block").alias("b"), F.col("n").alias("_n"),
-                       F.col("sum_p").alias("_sum_p"))
-    cond = [F.col("gid") == F.col("_gid"), F.col("k_origin") == F.col("_o"),
-            F.col("k_dest").eqNullSafe(F.col("_d")), F.col("k_dow").eqNullSafe(F.col("_w"))]
-    rows = lookup.join(cv, cond, "inner")
-    return rows.select(
-        "request_id", "scope", "b", F.col("_n").cast("long").alias("n"),
-        (F.col("_sum_p") / F.col("_n")).alias("p"), (F.col("b") == F.col("block")).alias("selected"),
+    c = F.col
+    scopes = [("route", ["k_origin", "k_dest"]), ("origin", ["k_origin"])]
+    sets = [dims + ["k_block"] + dow for _, dims in scopes for dow in ([], ["k_dow"])]
+    curves = group_sums(preds, sets).where(c("n") >= min_n).groupBy("gid", "k_origin", "k_dest", "k_dow").agg(
+        F.collect_list(F.struct(c("k_block").alias("b"), "n", "sum_p")).alias("blocks"))
+    tried = F.array(*[
+        F.struct(F.lit(scope).alias("scope"),
+                 F.when(c("dow").isNotNull(), gid(dims + ["k_block", "k_dow"])).otherwise(gid(dims + ["k_block"])).alias("gid"),
+                 (c("dest") if "k_dest" in dims else F.lit(None).cast("string")).alias("k_dest"))
+        for scope, dims in scopes])
+    keyed = requests.select("request_id", "block", c("origin").alias("k_origin"), c("dow").cast("int").alias("k_dow"),
+                            F.inline(tried))
+    cond = [keyed["gid"] == curves["gid"], keyed["k_origin"] == curves["k_origin"],
+            keyed["k_dest"].eqNullSafe(curves["k_dest"]), keyed["k_dow"].eqNullSafe(curves["k_dow"])]
+    found = keyed.join(curves, cond).select("request_id", "block", "scope", "blocks").where(
+        (c("scope") == "origin") | (F.size("blocks") >= min_blocks))
+    chosen = found.groupBy("request_id", "block").agg(F.max_by(F.struct("scope", "blocks"), "scope").alias("curve"))
+    return chosen.select("request_id", "block", "curve.scope", F.inline("curve.blocks")).select(
+        "request_id", "scope", "b", c("n").cast("long").alias("n"), (c("sum_p") / c("n")).alias("p"),
+        (c("b") == c("block")).alias("selected"),
     ).orderBy("request_id", "b")
 
 

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from tarmac.operators import alerts as A
 from tarmac.operators import events as E
 from tarmac.operators import live as L
+from tarmac.operators.flights import clean_flights
 from tarmac.session import run_dir
 from tarmac.sources.tables import read_table
 
@@ -109,6 +110,19 @@ def delay_alert(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
     return A.delay_alert(live_rows(spark, data_dir), as_of)
 
 
+def alert_incidents(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
+    """When the delay alert fired, when it ended and its highest rate."""
+    return A.incidents(delay_alert(spark, data_dir, as_of))
+
+
+def live_against_history(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
+    """The live delay rate of each airport and departure block beside its usual rate."""
+    history = clean_flights(read_table(spark, data_dir, "flight_records")).select(
+        F.col("Origin").alias("origin"), F.col("DepTimeBlk").alias("dep_time_blk"),
+        F.col("DepDelay").alias("dep_delay"), F.col("Cancelled").alias("cancelled"))
+    return L.against_history(expire_live(spark, data_dir, as_of), history)
+
+
 def encoded_events(spark: SparkSession, data_dir: str, stamp: str = DEFAULT_STAMP) -> DataFrame:
     raw = read_table(spark, data_dir, "flight_records")
     return E.encode_events(raw, L.at(L.epoch_seconds(stamp)))

@@ -8,8 +8,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tarmac.operators import outlook as O
+from tarmac.session import run_dir
 from tarmac.sources.predictions import load_predictions as _load
-from tarmac.sources.tables import read_table
+from tarmac.sources.tables import publish, read_table, schema_ddl, write_version
 
 
 def preds(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,6 +48,28 @@ def outlook_report(spark: SparkSession, data_dir: str, min_sample: int = O.MIN_S
     return O.outlook_report(answers, O.overall_mean(p), carriers(spark, data_dir))
 
 
+def outlook_report_by_question(spark: SparkSession, data_dir: str, min_sample: int = O.MIN_SAMPLE) -> DataFrame:
+    """The outlook card of every distinct question, with the number of requests that ask it."""
+    p = preds(spark, data_dir)
+    asked = O.questions(requests(spark, data_dir))
+    answers = O.delay_outlook(p, asked, min_sample, keep=[*O.QUESTION_COLUMNS, "requests"])
+    return O.outlook_report(answers, O.overall_mean(p), carriers(spark, data_dir))
+
+
+def outlook_mart(spark: SparkSession, data_dir: str, table: str | None = None) -> DataFrame:
+    """Write the statistics of all outlook groups; with ``table``, that catalog table shows them from then on."""
+    path = write_version(O.outlook_mart(preds(spark, data_dir)), run_dir(spark, "outlook"), "outlook_mart",
+                         ["level", "origin", "dest"])
+    mart = spark.read.parquet(path)
+    if table:
+        publish(spark, table, schema_ddl(mart), path)
+    return mart
+
+
+def score_quality_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    return O.score_quality_by_month(preds(spark, data_dir))
+
+
 def outlook_choices(spark: SparkSession, data_dir: str) -> DataFrame:
     return O.outlook_choices(preds(spark, data_dir))
 

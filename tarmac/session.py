@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings the jobs are tuned for.  AQE re-plans joins and shuffle widths from
 # runtime sizes and splits skewed partitions; streaming state lives in RocksDB
@@ -53,6 +53,12 @@ def run_dir(spark: SparkSession, job: str) -> str:
     return f"{shared_dir(spark)}/tarmac/{job}/{uuid.uuid4().hex}"
 
 
+def settled(frame: DataFrame) -> DataFrame:
+    """The rows computed once and kept in the shared folder, for small results that are read several times."""
+    shared_dir(frame.sparkSession)
+    return frame.checkpoint()
+
+
 def ensure_shared_dir(spark: SparkSession, fallback: str) -> str:
     """Keep the cluster's ``spark.checkpoint.dir``; use ``fallback`` only when none is set."""
     sc = spark.sparkContext
