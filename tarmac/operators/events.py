@@ -49,6 +49,15 @@ BATCH_SECONDS = 5
 COUNTER_COLUMNS = ["flights", "delayed_flights", "flights_with_arr_delay", "cancelled_flights", "total_dep_delay"]
 
 
+def parsed_object(value: Column) -> Column:
+    """The fields of a message as a struct; null when its bytes are not one JSON object."""
+    # Inside brackets, whatever follows the first object makes the array longer
+    # or malformed, where a plain object would be read as far as it goes.
+    text = F.concat(F.lit("["), value.cast("string"), F.lit("]"))
+    values = F.from_json(text, f"array<struct<{_FIELD_TYPES}>>", {"allowSingleQuotes": "false"})
+    return F.when(F.size(values) == 1, values[0])
+
+
 def decode_events(messages: DataFrame, keep: Sequence[str] = MESSAGE_KEY) -> DataFrame:
     """Message bytes -> the eleven typed event fields, with ``keep`` columns copied.
 
@@ -56,11 +65,7 @@ def decode_events(messages: DataFrame, keep: Sequence[str] = MESSAGE_KEY) -> Dat
     value that is not one JSON object gives nulls in all fields.  NaN and
     infinite numbers become null.
     """
-    # Inside brackets, whatever follows the first object makes the array longer
-    # or malformed, where a plain object would be read as far as it goes.
-    text = F.concat(F.lit("["), F.col("value").cast("string"), F.lit("]"))
-    values = F.from_json(text, f"array<struct<{_FIELD_TYPES}>>", {"allowSingleQuotes": "false"})
-    parsed = F.when(F.size(values) == 1, values[0])
+    parsed = parsed_object(F.col("value"))
     # One-element ``inline`` generators make each step run once per message:
     # filters on decoded fields cannot be pushed below a generator, whereas
     # below a plain projection Spark would inline (and re-run) the parse and
@@ -114,6 +119,20 @@ def live_flights(decoded: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     return flag_live_flights(decoded, keep).where(F.col("_valid")).drop("_valid")
 
 
+def rejected_messages(messages: DataFrame) -> DataFrame:
+    """The messages that give no live row, unchanged, with the first ``reason`` that applies.
+
+    Reasons: 'not an object', 'event_time' (missing or not in the accepted form)
+    and 'flight_date' (missing or not an ISO date).
+    """
+    kept = [*MESSAGE_KEY, "ingest_time", "value"]
+    rejected = flag_live_flights(decode_events(messages, keep=kept), keep=kept).where(~F.col("_valid"))
+    # Only rejected messages are parsed again, to tell an object without fields from other values.
+    reason = F.when(parsed_object(F.col("value")).isNull(), "not an object").when(
+        F.col("event_time").isNull(), "event_time").otherwise("flight_date")
+    return rejected.select(*kept, reason.alias("reason"))
+
+
 def batch_time(ingest_time: Column, seconds: int = BATCH_SECONDS) -> Column:
     """End of the epoch-aligned ``seconds`` interval holding ``ingest_time``."""
     return F.timestamp_seconds(F.unix_seconds(floor_time(ingest_time, seconds)) + seconds)

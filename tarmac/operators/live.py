@@ -9,11 +9,12 @@ once to counts per second, and both that moment and the range come from the coun
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tarmac.functions import band, exact_sum, floor_time, round_mean, round_ratio
+from tarmac.functions import band, exact_sum, floor_time, round_mean, round_ratio, utc_text
 from tarmac.functions.labels import CANCELLATION_RATE_CUTS, DELAY_RATE_CUTS, DELAYED, SEVERE
 from tarmac.session import settled
 
@@ -253,6 +254,28 @@ def expire(df: DataFrame, as_of=None, ttl: dt.timedelta = TTL, column: str = "ev
     return df.where(F.col(column) > at_micros(as_of - _span(ttl)))
 
 
+def dashboard(live: DataFrame, counters: DataFrame, as_of=None) -> DataFrame:
+    """Every panel at one moment as (panel, item, value) rows; single numbers have the item ''."""
+    as_of = resolve_as_of(live, as_of)
+    moment = None if as_of is None else _EPOCH + dt.timedelta(microseconds=as_of)
+    time = utc_text(F.col("time"))
+    panels = [
+        ("live_flight_count", live_flight_count(live, moment), F.lit(""), "flights"),
+        ("live_delayed_count", live_delayed_count(live, moment), F.lit(""), "delayed_flights"),
+        ("live_delay_rate", live_delay_rate(live, moment), F.lit(""), "delay_rate"),
+        ("live_cancellation_rate", live_cancellation_rate(live, moment), F.lit(""), "cancellation_rate"),
+        ("live_status_distribution", live_status_distribution(live, moment), F.col("status"), "flights"),
+        ("live_delay_rate_by_airline", live_delay_rate_by_airline(counters, moment), F.col("airline"), "delay_rate"),
+        ("live_avg_arr_delay_by_airline", live_avg_arr_delay_by_airline(live), F.col("airline"), "avg_arr_delay"),
+        ("live_cancellation_rate_by_airline", live_cancellation_rate_by_airline(live, moment), F.col("airline"),
+         "cancellation_rate"),
+        ("live_volume", live_volume(live, moment), time, "flights"),
+    ]
+    return reduce(DataFrame.union, [
+        rows.select(F.lit(panel).alias("panel"), item.alias("item"), F.col(value).cast("double").alias("value"))
+        for panel, rows, item, value in panels])
+
+
 def against_history(live: DataFrame, history: DataFrame) -> DataFrame:
     """Delay rate per origin and departure block, live and in the past, and the difference in points.
 

@@ -16,7 +16,8 @@ from tarmac.operators import events as E
 from tarmac.operators import live as L
 from tarmac.operators.flights import clean_flights
 from tarmac.session import run_dir
-from tarmac.sources.tables import read_table
+from tarmac.sources.tables import read_table, write_version
+from tarmac.streaming.sinks import LiveTables
 
 DEFAULT_STAMP = "2025-06-01 00:00:00"
 
@@ -153,7 +154,25 @@ def replay_history_live(spark: SparkSession, data_dir: str, stamp: str = DEFAULT
 
 def fan_out_batch(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Write every stand-in batch's live rows and counters, replacing earlier output per batch."""
-    from tarmac.streaming.sinks import LiveTables
+    return LiveTables(root or run_dir(spark, "live")).write_batches(messages(spark, data_dir))
 
+
+def stored_tables(spark: SparkSession, data_dir: str, root: str | None) -> LiveTables:
     tables = LiveTables(root or run_dir(spark, "live"))
-    return tables.write_batches(messages(spark, data_dir))
+    tables.write_batches(messages(spark, data_dir))
+    return tables
+
+
+def maintain_live_tables(spark: SparkSession, data_dir: str, as_of=None, ttl: dt.timedelta = L.TTL,
+                         root: str | None = None) -> DataFrame:
+    """Store the topic in the live tables, then delete expired rows and merge the batches by date."""
+    return stored_tables(spark, data_dir, root).maintain(spark, as_of, ttl)
+
+
+def live_dashboard(spark: SparkSession, data_dir: str, as_of=None, root: str | None = None) -> DataFrame:
+    """Every dashboard panel from the maintained live tables; the latest events are written as a table beside them."""
+    tables = stored_tables(spark, data_dir, root)
+    tables.maintain(spark, as_of)
+    live, counters = tables.live_rows(spark), tables.counters(spark)
+    write_version(L.latest_events(live, as_of), tables.root, "latest_events")
+    return L.dashboard(live, counters, as_of)

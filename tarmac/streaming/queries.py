@@ -3,6 +3,7 @@
 * ``start_live_stream`` -- decode, validate and fan each micro-batch out to the
   live tables (``foreachBatch``), resuming from checkpointed offsets.
 * ``start_volume_stream`` -- ten-second event volume, updated incrementally.
+* ``start_quarantine_stream`` -- rejected messages, kept with the reason.
 * ``start_alert_stream`` -- per-minute delay counts, and after every batch the
   alert evaluations of every tick the batch could change.
 
@@ -57,6 +58,23 @@ def start_live_stream(messages: DataFrame, root: str, checkpoint: str,
     return _trigger(writer, trigger).start()
 
 
+# -- rejected messages ---------------------------------------------------------
+
+REJECTED_SCHEMA = ("topic string, kafka_partition int, kafka_offset bigint, ingest_time timestamp, value binary, "
+                   "reason string")
+
+
+def start_quarantine_stream(messages: DataFrame, out: str, checkpoint: str, trigger: str | None = DEFAULT_TRIGGER) -> StreamingQuery:
+    """Append every message that the live stream rejects to the Parquet table ``out``, each exactly once."""
+    writer = E.rejected_messages(messages).writeStream.format("parquet").option("path", out).option(
+        "checkpointLocation", checkpoint)
+    return _trigger(writer, trigger).start()
+
+
+def read_quarantine(spark: SparkSession, out: str) -> DataFrame:
+    return read_written(spark, out, REJECTED_SCHEMA)
+
+
 # -- ten-second volume ---------------------------------------------------------
 
 def start_volume_stream(messages: DataFrame, out: str, checkpoint: str, trigger: str | None = DEFAULT_TRIGGER) -> StreamingQuery:
