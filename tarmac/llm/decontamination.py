@@ -12,6 +12,7 @@ from __future__ import annotations
 import re
 from collections import defaultdict
 from collections.abc import Iterator
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
@@ -47,18 +48,18 @@ class Template(dict):
 
     def learn(self, words: list[bytes]) -> None:
         rows = slice(len(self), len(self) + len(words))
-        cores = [word.strip(EDGES) for word in words]
-        self.hashes[rows] = [xxhash.xxh3_64_intdigest(core.lower()) for core in cores]
-        self.slots[rows] = [UNIT_SLOT if core.lower() in UNITS else NUMBER_SLOT if not core[:1].isalpha() and NUMBER.fullmatch(core) else 0
-                            for core in cores]
-        self.names[rows] = [core.istitle() for core in cores]
+        cores = [word.strip(EDGES).decode(errors="replace") for word in words]
+        lowered = [core.lower().encode() for core in cores]
+        self.hashes[rows] = list(map(xxhash.xxh3_64_intdigest, lowered))
+        self.slots[rows] = [UNIT_SLOT if core in UNITS else NUMBER_SLOT if NUMBER.fullmatch(core) else 0 for core in lowered]
+        self.names[rows] = [len(core) > 1 and core.istitle() for core in cores]
         self.ends[rows] = [word.rstrip(QUOTES).endswith(SENTENCE_ENDS) for word in words]
         self.update(zip(words, range(rows.start, rows.stop)))
 
     def of(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The hash and slot type of each word, and the hashes with slots in place.
 
-        A capitalised word is a name unless it begins the text or a sentence.
+        A capitalised word is a name unless it begins the text or a sentence, or is a single letter.
         """
         missing = [word for word in set(words) if word not in self]
         if len(self) + len(missing) > self.limit:
@@ -74,31 +75,35 @@ class Template(dict):
 
 
 class Items:
-    """Template windows of benchmark items."""
+    """Windows of benchmark items, as templates and as they stand: a text in capitals doesn't tell its names."""
 
     def __init__(self, items: list[tuple[int, bytes]]):
         template, self.parts, self.at = Template(), {}, defaultdict(lambda: defaultdict(list))
         for item, (item_id, text) in enumerate(items):
             values, slots, hashes = template.of(text.split())
             length = min(WINDOW, len(values))
-            self.parts[item] = (item_id, values, slots)
+            self.parts[item] = (item_id, values)
             if length >= LEAST_WORDS:
-                for position, window in enumerate(run_hashes(hashes, length).tolist()):
-                    if (slots[position:position + length] == 0).sum() >= min(PLAIN_WORDS, length):
-                        self.at[length][window].append((item, position))
+                self.add(item, run_hashes(hashes, length), slots == 0, length)
+                self.add(item, run_hashes(values, length), (slots == 0) | (slots == NAME_SLOT), length)
         self.sorted = {length: np.array(sorted(windows), np.uint64) for length, windows in self.at.items()}
 
+    def add(self, item: int, windows: np.ndarray, plain: np.ndarray, length: int) -> None:
+        for position, window in enumerate(windows.tolist()):
+            if plain[position:position + length].sum() >= min(PLAIN_WORDS, length):
+                self.at[length][window].append((item, position))
+
     def in_text(self, words: list[bytes], template: Template) -> list[int]:
         """The ids of the items that the text holds a window of, with consistent slots."""
         values, slots, hashes = template.of(words)
         found = set()
-        for length, windows in self.sorted.items():
-            own = run_hashes(hashes, length)
+        for (length, windows), own in product(self.sorted.items(), [hashes, values] if slots.any() else [hashes]):
+            own = run_hashes(own, length)
             near = np.searchsorted(windows, own)
             near[near == len(windows)] = 0
             for start in np.flatnonzero(windows[near] == own).tolist():
                 for item, position in self.at[length][int(own[start])]:
-                    item_id, item_values, item_slots = self.parts[item]
+                    item_id, item_values = self.parts[item]
                     filled = np.flatnonzero(slots[start:start + length])
                     if item_id not in found and consistent(values[start + filled], item_values[position + filled]):
                         found.add(item_id)

@@ -40,14 +40,23 @@ def mix(values: np.ndarray) -> np.ndarray:
 
 
 def run_hashes(hashes: np.ndarray, length: int) -> np.ndarray:
-    """The hash of each run of ``length`` consecutive words, by the position of its first word."""
+    """The hash of each run of ``length`` consecutive words, by the position of its first word.
+
+    Runs are put together from runs of 1, 2, 4 and so on words.
+    """
     count = len(hashes) - length + 1
     if count <= 0:
         return np.empty(0, np.uint64)
-    total = np.full(count, length, np.uint64)
-    for offset in range(length):
-        total = total * MULTIPLIER + hashes[offset:offset + count]
-    return mix(total)
+    total, done, width = np.full(count, length, np.uint64), 0, 1
+    while True:
+        factor = np.uint64(pow(int(MULTIPLIER), width, 2**64))
+        if length & width:
+            total = total * factor + hashes[done:done + count]
+            done += width
+        if done == length:
+            return mix(total)
+        hashes = hashes[:-width] * factor + hashes[width:]
+        width *= 2
 
 
 def shingles(hashes: np.ndarray, length: int) -> np.ndarray:
