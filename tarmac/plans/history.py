@@ -194,11 +194,17 @@ def build_marts(spark: SparkSession, data_dir: str, root: str | None = None, tab
 
     Returns one row per mart with its row count.
     """
-    root = root or run_dir(spark, "marts")
-    paths, counts = _write_marts(spark, spark.table(table) if table else fact_rows(spark, data_dir), root)
+    facts = spark.table(table) if table else fact_rows(spark, data_dir)
+    counts = replace_marts(spark, facts, root or run_dir(spark, "marts"))
+    return spark.createDataFrame([(m, counts[m]) for m in M.MART_NAMES], "mart string, rows bigint")
+
+
+def replace_marts(spark: SparkSession, facts: DataFrame, root: str) -> dict[str, int]:
+    """Write the seven marts of these fact rows below ``root``, then publish them; returns their row counts."""
+    paths, counts = _write_marts(spark, facts, root)
     for mart, path in paths.items():
         publish(spark, mart, schema_ddl(spark.read.parquet(path)), path)
-    return spark.createDataFrame([(m, counts[m]) for m in M.MART_NAMES], "mart string, rows bigint")
+    return counts
 
 
 class RowCountMismatch(RuntimeError):

@@ -5,7 +5,7 @@ from __future__ import annotations
 import re
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # Columns of the raw monthly files, in file order (BTS on-time layout plus the
@@ -27,26 +27,41 @@ RAW_COLUMNS = [
 PREVIEW_COLUMNS = ["FlightDate", "Reporting_Airline", "Origin", "Dest", "DepDelay", "Cancelled"]
 
 
-def read_raw_csv(spark: SparkSession, root: str, file: str | None = None) -> DataFrame:
-    """Header CSV files as text rows: one named file, or every ``*.csv`` below ``root``.
+def below(root: str, path: Column) -> Column:
+    """The part of a file's path that follows ``root``."""
+    return F.regexp_extract(path, f"(?s){re.escape(root.rstrip('/').removeprefix('file:') + '/')}(.*)$", 1)
+
+
+def csv_files(spark: SparkSession, root: str) -> DataFrame:
+    """``source_file``, the path relative to ``root``, of every ``*.csv`` below it; no file is opened."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).option("pathGlobFilter", "*.csv").load(root)
+    return files.select(below(root, F.col("path")).alias("source_file"))
+
+
+def read_raw_csv(spark: SparkSession, root: str, file: str | list[str] | None = None, line_breaks: bool = True) -> DataFrame:
+    """Header CSV files as text rows: the named ones, or every ``*.csv`` below ``root``.
 
     Every column stays a string.  ``enforceSchema`` is off so a file whose
     header order differs from the others is an error instead of silently
     swapped values.  ``source_file`` is the path relative to ``root``.
-    Raises ``FileNotFoundError`` when nothing matches.
+    Quoted values may hold commas, doubled quotes and line breaks.  For the
+    latter each file is read by one task; without ``line_breaks`` large files
+    are split.  Raises ``FileNotFoundError`` when nothing matches.
     """
-    reader = spark.read.option("header", True).option("enforceSchema", False).option("inferSchema", False)
-    path = f"{root.rstrip('/')}/{file}" if file else root
-    if not file:
-        reader = reader.option("recursiveFileLookup", True).option("pathGlobFilter", "*.csv")
+    reader = spark.read.options(header=True, enforceSchema=False, inferSchema=False, escape='"', multiLine=line_breaks)
+    if file:
+        names = [file] if isinstance(file, str) else file
+        path = [f"{root.rstrip('/')}/" + re.sub(r"([\\*?{}\[\]])", r"\\\1", name) for name in names]
+    else:
+        reader, path = reader.option("recursiveFileLookup", True).option("pathGlobFilter", "*.csv"), root
     try:
         df = reader.csv(path)
     except AnalysisException as exc:  # the reader raises on a missing path
         raise FileNotFoundError(f"no flight file matches {path}") from exc
     if "source_file" not in df.columns:
-        # Path of each row's file relative to the root, from the file-source metadata column.
-        root_path = re.escape(root.rstrip("/").removeprefix("file:") + "/")
-        df = df.withColumn("source_file", F.regexp_extract(F.col("_metadata.file_path"), f"{root_path}(.*)$", 1))
+        # The metadata column holds the path as a URL, in which a plus sign stands for itself.
+        path_text = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
+        df = df.withColumn("source_file", below(root, path_text))
     return df
 
 
