@@ -127,7 +127,9 @@ def label_airlines(df: DataFrame, carriers: DataFrame, code_col: str) -> DataFra
 # -- publishing jobs -------------------------------------------------------
 
 def _stage_fact(spark: SparkSession, data_dir: str, root: str, csv: bool) -> str:
-    return write_version(fact_rows(spark, data_dir, csv), root, "flights", FACT_SORT, global_sort=True)
+    """Write the fact rows in order.  They are stored once before, as sorting reads its input twice and the raw text is slow to parse."""
+    parsed = write_version(fact_rows(spark, data_dir, csv), root, "_parsed")
+    return write_version(spark.read.parquet(parsed), root, "flights", FACT_SORT, global_sort=True)
 
 
 def load_flight_history(spark: SparkSession, data_dir: str, table: str = "flights",
