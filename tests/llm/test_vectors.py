@@ -24,11 +24,24 @@ def test_links_equal_brute_force(spark):
     rows = spark.createDataFrame([*zip(ids, vectors.tolist()), *odd], "vec_id bigint, embedding array<float>")
     found = {row.vec_id: tuple(row)[1:] for row in embedding_duplicates.vector_duplicates(rows).collect()}
     wanted = {i: (int(n), int(g), g == i) for i, n, g in zip(ids, linked.sum(axis=1), group)}
-    assert sum(found[i] != row for i, row in wanted.items()) <= 0.01 * len(ids)
-    assert all(found[i][0] <= row[0] for i, row in wanted.items())
+    assert {i: found[i] for i in wanted} == wanted
     assert [found[i] for i in range(5001, 5008)] == [(0, i, True) for i in range(5001, 5008)] and found[None] == (0, None, True)
 
 
+def test_all_links_are_found_in_few_dimensions(spark, monkeypatch):
+    # Cells of several blocks, some of them too far apart to be compared.
+    monkeypatch.setattr(embedding_duplicates, "BLOCK_NUMBERS", 600)
+    random = np.random.default_rng(6)
+    vectors = random.normal(size=(3000, 4))
+    unit = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    rows = spark.createDataFrame([*enumerate(vectors.tolist())], "vec_id bigint, embedding array<double>")
+    found = {row.vec_id: row.n_links for row in embedding_duplicates.vector_duplicates(rows).collect()}
+    assert found == dict(enumerate(((unit @ unit.T >= 0.95).sum(axis=1) - 1).tolist()))
+    tiles = embedding_duplicates.near_tiles(rows.selectExpr("embedding", "vec_id AS vector"), 0.95)
+    blocks = tiles.select("length", "cell", "block").distinct().count()
+    assert blocks < tiles.select("tile").distinct().count() < blocks * (blocks + 1) / 2
+
+
 def test_quantised_products_decide_as_exact_ones():
     random = np.random.default_rng(5)
     base = random.normal(size=(200, 32))
