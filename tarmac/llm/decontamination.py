@@ -5,6 +5,7 @@ placeholders, everything else is lower-cased.  A document is a candidate where a
 of its template equals one of a benchmark item.  Then the slots are checked: what stands
 in for a placeholder must do so consistently, one value in the document for one value in
 the item, as it does when a question was re-parameterised and does not in chance matches.
+Unchanged wording is looked for as well, whatever its words are.
 """
 
 from __future__ import annotations
@@ -12,7 +13,6 @@ from __future__ import annotations
 import re
 from collections import defaultdict
 from collections.abc import Iterator
-from itertools import product
 
 import numpy as np
 import pyarrow as pa
@@ -23,10 +23,10 @@ from pyspark.sql import functions as F
 from tarmac.llm.tables import with_column
 from tarmac.llm.words import run_hashes, texts_of
 
-#: Words of a template window.  A shorter item is one window, if it has at least ``LEAST_WORDS``.
-WINDOW, LEAST_WORDS = 13, 5
-#: Windows need this many words that are not placeholders.
-PLAIN_WORDS = 4
+#: Words of a window.  A shorter item is one window.
+WINDOW = 13
+#: Template windows need this many words, and this many that are not placeholders; unchanged wording needs neither.
+LEAST_WORDS, PLAIN_WORDS = 5, 4
 #: Benchmark items that are sent to the executors at once, and their bytes; more items take more passes.
 BLOCK_ITEMS, BLOCK_BYTES = 20_000, 32_000_000
 
@@ -34,6 +34,8 @@ NUMBER = re.compile(rb"[$]?[+-]?[0-9][0-9.,:/]*(?:st|nd|rd|th)?%?")
 UNITS = frozenset(b"mm cm m km in ft mi mg g kg lb oz ml l s sec min h hr hours minutes seconds days weeks years "
                   b"dollars euros cents miles meters metres feet inches grams pounds liters litres percent degrees".split())
 NUMBER_SLOT, UNIT_SLOT, NAME_SLOT = 1, 2, 3
+#: The hash of a word that is punctuation only.
+NO_WORD = np.uint64(xxhash.xxh3_64_intdigest(b""))
 EDGES, QUOTES, SENTENCE_ENDS = b"\"'()[]{}.,;:!?*", b"\"')]*", (b".", b"!", b"?", b":", b"|")
 
 
@@ -74,35 +76,53 @@ class Template(dict):
         return values, slots, np.where(slots > 0, slots, values)
 
 
+class Windows(defaultdict):
+    """What stands for each window hash, by the number of its words."""
+
+    def __init__(self):
+        super().__init__(lambda: defaultdict(list))
+
+    def sort(self) -> None:
+        self.sorted = {length: np.array(sorted(windows), np.uint64) for length, windows in self.items()}
+
+    def found_in(self, hashes: np.ndarray) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+        """For each length, the places of known windows in a text and their hashes."""
+        for length, windows in self.sorted.items():
+            own = run_hashes(hashes, length)
+            near = np.searchsorted(windows, own)
+            near[near == len(windows)] = 0
+            places = np.flatnonzero(windows[near] == own)
+            yield length, places, own[places]
+
+
 class Items:
     """Windows of benchmark items, as templates and as they stand: a text in capitals doesn't tell its names."""
 
     def __init__(self, items: list[tuple[int, bytes]]):
-        template, self.parts, self.at = Template(), {}, defaultdict(lambda: defaultdict(list))
+        template, self.parts, self.templates, self.wordings = Template(), {}, Windows(), Windows()
         for item, (item_id, text) in enumerate(items):
             values, slots, hashes = template.of(text.split())
             length = min(WINDOW, len(values))
             self.parts[item] = (item_id, values)
-            if length >= LEAST_WORDS:
-                self.add(item, run_hashes(hashes, length), slots == 0, length)
-                self.add(item, run_hashes(values, length), (slots == 0) | (slots == NAME_SLOT), length)
-        self.sorted = {length: np.array(sorted(windows), np.uint64) for length, windows in self.at.items()}
-
-    def add(self, item: int, windows: np.ndarray, plain: np.ndarray, length: int) -> None:
-        for position, window in enumerate(windows.tolist()):
-            if plain[position:position + length].sum() >= min(PLAIN_WORDS, length):
-                self.at[length][window].append((item, position))
+            for position, window in enumerate(run_hashes(hashes, length).tolist() if length >= LEAST_WORDS else []):
+                if (slots[position:position + length] == 0).sum() >= PLAIN_WORDS:
+                    self.templates[length][window].append((item, position))
+            for position, window in enumerate(run_hashes(values, length).tolist() if length else []):
+                if (values[position:position + length] != NO_WORD).any():
+                    self.wordings[length][window].append(item_id)
+        self.templates.sort()
+        self.wordings.sort()
 
     def in_text(self, words: list[bytes], template: Template) -> list[int]:
-        """The ids of the items that the text holds a window of, with consistent slots."""
+        """The ids of the items that the text holds a window of, unchanged or with consistent slots."""
         values, slots, hashes = template.of(words)
         found = set()
-        for (length, windows), own in product(self.sorted.items(), [hashes, values] if slots.any() else [hashes]):
-            own = run_hashes(own, length)
-            near = np.searchsorted(windows, own)
-            near[near == len(windows)] = 0
-            for start in np.flatnonzero(windows[near] == own).tolist():
-                for item, position in self.at[length][int(own[start])]:
+        for length, _, windows in self.wordings.found_in(values):
+            for window in set(windows.tolist()):
+                found.update(self.wordings[length][window])
+        for length, places, windows in self.templates.found_in(hashes) if slots.any() else []:
+            for start, window in zip(places.tolist(), windows.tolist()):
+                for item, position in self.templates[length][window]:
                     item_id, item_values = self.parts[item]
                     filled = np.flatnonzero(slots[start:start + length])
                     if item_id not in found and consistent(values[start + filled], item_values[position + filled]):
@@ -133,8 +153,9 @@ def blocks(benchmark: DataFrame) -> Iterator[list[tuple[int, bytes]]]:
 def with_benchmark_items(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     """The documents with a column ``items``: the ids of the benchmark items found in the whole text, in order.
 
-    Null, empty and very short texts hold no items, nor does anything match an item that
-    is null or has fewer than five words.  Equal items are all listed.  All rows and other
+    Null and empty texts hold no items, nor does anything match an item that is null or has
+    no words.  Items of fewer than five words, or of fewer than four besides numbers, names
+    and units, are found in unchanged wording only.  Equal items are all listed.  All rows and other
     columns are returned as they are; a column named items is replaced.
     """
     found = documents.drop("items").withColumn("items", F.array().cast("array<bigint>"))
