@@ -11,6 +11,7 @@ Unchanged wording is looked for as well, whatever its words are.
 from __future__ import annotations
 
 import re
+import unicodedata
 from collections import defaultdict
 from collections.abc import Iterator
 
@@ -30,9 +31,11 @@ LEAST_WORDS, PLAIN_WORDS = 5, 4
 #: Benchmark items that are sent to the executors at once, and their bytes; more items take more passes.
 BLOCK_ITEMS, BLOCK_BYTES = 20_000, 32_000_000
 
-NUMBER = re.compile(rb"[$]?[+-]?[0-9][0-9.,:/]*(?:st|nd|rd|th)?%?")
-UNITS = frozenset(b"mm cm m km in ft mi mg g kg lb oz ml l s sec min h hr hours minutes seconds days weeks years "
-                  b"dollars euros cents miles meters metres feet inches grams pounds liters litres percent degrees".split())
+UNITS = frozenset("mm cm m km in ft mi mg g kg lb oz ml l s sec min h hr hours minutes seconds days weeks years "
+                  "dollars euros cents miles meters metres feet inches grams pounds liters litres percent degrees".split())
+CURRENCY = "".join(sign for sign in map(chr, range(0x20000)) if unicodedata.category(sign) == "Sc")
+#: A number with what is written together with it: a currency sign, an ending or a unit.
+NUMBER = re.compile(rf"[{CURRENCY}]?[+-]?[{CURRENCY}]?[0-9][0-9.,:/]*(?:st|nd|rd|th|{'|'.join(sorted(UNITS))})?[%{CURRENCY}]?")
 NUMBER_SLOT, UNIT_SLOT, NAME_SLOT = 1, 2, 3
 #: The hash of a word that is punctuation only.
 NO_WORD = np.uint64(xxhash.xxh3_64_intdigest(b""))
@@ -51,8 +54,8 @@ class Template(dict):
     def learn(self, words: list[bytes]) -> None:
         rows = slice(len(self), len(self) + len(words))
         cores = [word.strip(EDGES).decode(errors="replace") for word in words]
-        lowered = [core.lower().encode() for core in cores]
-        self.hashes[rows] = list(map(xxhash.xxh3_64_intdigest, lowered))
+        lowered = [core.lower() for core in cores]
+        self.hashes[rows] = [xxhash.xxh3_64_intdigest(core.encode()) for core in lowered]
         self.slots[rows] = [UNIT_SLOT if core in UNITS else NUMBER_SLOT if NUMBER.fullmatch(core) else 0 for core in lowered]
         self.names[rows] = [len(core) > 1 and core.istitle() for core in cores]
         self.ends[rows] = [word.rstrip(QUOTES).endswith(SENTENCE_ENDS) for word in words]
