@@ -28,7 +28,21 @@ EMAIL_NAME = string.ascii_letters + string.digits + "._%+-"
 IP = re.compile(r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}")
 CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
-IBAN = re.compile(r"\b[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?\b")
+#: Characters of an account number, spaces aside, by country.
+IBAN_LENGTHS = {
+    15: "NO", 16: "BE", 18: "DK FI FK FO GL NL SD", 19: "MK SI", 20: "AT BA EE KZ LT LU MN XK", 21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA", 23: "AE GI IL IQ OM SO TL", 24: "AD CZ ES MD PK RO SA SE SK TN VG", 25: "LY PT ST",
+    26: "IS TR", 27: "BI DJ FR GR IT MC MR SM", 28: "AL AZ BY CY DO GT HN HU LB NI PL SV", 29: "BR EG PS QA UA", 30: "JO KW MU YE",
+    31: "MT SC", 32: "LC", 33: "RU",
+}
+IBAN_COUNTRIES = "|".join(IBAN_LENGTHS.values()).replace(" ", "|")
+#: Other countries may have 15 to 34 characters, up to where a number of these countries starts.
+IBAN_FORMS = [
+    *(rf"(?:{countries.replace(' ', '|')})[0-9]{{2}}(?: ?[A-Z0-9]{{4}}){{{length // 4 - 1}}}" + (rf" ?[A-Z0-9]{{{length % 4}}}" if length % 4 else "")
+      for length, countries in IBAN_LENGTHS.items()),
+    rf"(?!{IBAN_COUNTRIES})[A-Z]{{2}}[0-9]{{2}}(?:(?! (?:{IBAN_COUNTRIES})[0-9]{{2}}) ?[A-Z0-9]{{4}}){{2,7}}(?: ?[A-Z0-9]{{1,3}})?"]
+#: Looks ahead only, so that a number is also found right behind something that looks like the start of one.
+IBAN = re.compile(rf"\b(?=[A-Z]{{2}}[0-9]{{2}})(?=((?:{'|'.join(IBAN_FORMS)})\b))")
 NATIONAL_ID = re.compile(r"(?<![0-9-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9-])")
 DIGIT = re.compile("[0-9]")
 
@@ -88,9 +102,11 @@ def proposed(text: str) -> Iterator[tuple[str, int, int]]:
     for match in PHONE.finditer(text):
         if 9 <= len(digits_of(match[0])) <= 15:
             yield "phone", *match.span()
+    end = 0
     for match in IBAN.finditer(text):
-        if 15 <= len(iban := match[0].replace(" ", "")) <= 34 and mod_97(iban):
-            yield "iban", *match.span()
+        if match.start() >= end and 15 <= len(iban := match[1].replace(" ", "")) <= 34 and mod_97(iban):
+            end = match.end(1)
+            yield "iban", *match.span(1)
     for match in NATIONAL_ID.finditer(text):
         yield "national_id", *match.span()
 
