@@ -1,10 +1,8 @@
-"""Removal of passages that an earlier document already has, by parsing texts against an index of the corpus.
+"""Removal of passages that an earlier document already has, by joining hashed windows of words.
 
-A text is parsed greedily from left to right into factors: a factor starts at the next
-window of ``WINDOW`` words that the index knows from a document with a smaller doc_id,
-and goes on for as long as the next window is known too.  The words of all factors are
-removed.  Because a factor is carried on window by window, one that ends at the edge of
-an earlier passage and starts again in another is checked across that edge as well.
+A window of ``WINDOW`` words is known if a document with a smaller doc_id has it.  Known
+windows that follow each other word by word make up a factor, and the words of all factors
+are removed.  The windows of a factor may come from different documents.
 
 The index holds every window that can repeat, not every window of the corpus:
 
