@@ -12,8 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tarmac.llm import (
-    byte_pairs, decontamination, embedding_duplicates, near_duplicates, personal_data, quality, repeated_passages, sharding,
-    token_counts, toxicity)
+    byte_pairs, decontamination, embedding_duplicates, filter_audit, fingerprints, near_duplicates, personal_data, quality,
+    repeated_passages, sharding, token_counts, toxicity, whitening)
 
 SHARDS = 24
 
@@ -101,3 +101,37 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     documents = texts(spark, data_dir)
     scores = quality.scored(documents, quality.trained(documents, labels))
     return scores.select("doc_id", (fold(3) == 1).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def filter_steps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each of five text filters removes from every source, at each step of each order of the filters."""
+    return filter_audit.audited(table(spark, data_dir, "documents"), table(spark, data_dir, "labels"))
+
+
+def whitened_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every vector on the leading components of all vectors, one row per component."""
+    embeddings = table(spark, data_dir, "embeddings")
+    found = whitening.fitted(embeddings)
+    rows = whitening.whitened(embeddings, found).select(
+        "vec_id", F.col("deviation").cast("bigint").alias("deviation"), F.posexplode("whitened").alias("place", "whitened"))
+    explained = F.array(*map(F.lit, found.explained.tolist())).cast("array<double>")
+    return rows.select(
+        "vec_id", (F.col("place") + 1).alias("component"), F.lit(found.count).cast("bigint").alias("n"), "deviation", "whitened",
+        F.get(explained, F.col("place")).alias("explained"), F.lit(found.identity_error).alias("identity_error"))
+
+
+def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's fingerprint, and how like it is to the next document's and to its own with another second half.
+
+    The second half of the edited text is as much of the beginning of the next document.
+    """
+    found = fingerprints.fingerprinted(texts(spark, data_dir))
+    length = F.length("text")
+    half = F.floor(length / 2).cast("int")
+    edited = found.withColumn("edited", F.concat(F.left("text", length - half), F.left("next_text", half)))
+    edited = edited.withColumn("edited_fingerprint", fingerprints.fingerprint(F.col("edited")))
+    own, other = F.col("fingerprint"), F.col("edited_fingerprint")
+    near = edited.withColumn("near_edited", fingerprints.likeness(fingerprints.hashes(own), fingerprints.hashes(other)))
+    return near.select(
+        "doc_id", length.cast("bigint").alias("n_chars"), F.sha2(F.col("edited").cast("binary"), 256).alias("edited_sha256"),
+        fingerprints.written(own).alias("fingerprint"), fingerprints.written(other).alias("edited_fingerprint"), "near_edited", "near_next")
