@@ -12,10 +12,14 @@ from pyspark.sql import functions as F
 # Plain decimal text: optional sign, digits with an optional fraction, an
 # optional exponent, surrounded by optional whitespace.  Java-only spellings
 # that a bare cast would accept ("1d", "0x1p3", "Infinity") do not match.
-DECIMAL_TEXT = r"^\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$"
+DECIMAL_TEXT = r"^\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*\z"
 
 # Fraction digits kept when a double measure is summed exactly.
 SUM_SCALE = 6
+# Values of this size and more are summed as doubles, which hold no fractions there anyway.
+LARGE = 1e20
+# Very large values are scaled down while they are summed, so that their mean is finite.
+_LARGE_UNIT = 2.0**64
 
 _EXACT = "decimal(38,0)"
 
@@ -52,12 +56,34 @@ def finite_int(parsed: Column) -> Column:
 
 
 def exact_sum(c: Column) -> Column:
-    """Aggregate: sum of a double column as a decimal, exact to ``SUM_SCALE`` digits.
+    """Aggregate: sum of the values of a double column below ``LARGE``, exact to ``SUM_SCALE`` digits.
 
     Summing doubles directly makes the total depend on the order rows meet in
-    the shuffle.  A value beyond the decimal's range fails the query.
+    the shuffle.
     """
-    return F.sum(c.cast(f"decimal(38,{SUM_SCALE})"))
+    return F.sum(F.when(F.abs(c) < LARGE, c).cast(f"decimal(38,{SUM_SCALE})"))
+
+
+def full_sum(c: Column) -> Column:
+    """Aggregate: the sum of any finite doubles, as ``exact`` and, where there are very large ones, ``large``.
+
+    See ``merged_sum``, ``total`` and ``round_mean`` for its use.
+    """
+    return F.struct(exact_sum(c).alias("exact"), F.sum(F.when(F.abs(c) >= LARGE, c / _LARGE_UNIT)).alias("large"))
+
+
+def merged_sum(part: Column) -> Column:
+    """Aggregate: the sum of ``full_sum`` results."""
+    return F.struct(F.sum(part["exact"]).alias("exact"), F.sum(part["large"]).alias("large"))
+
+
+def _scaled(full: Column) -> Column:
+    return F.coalesce(full["exact"].cast("double"), F.lit(0.0)) / _LARGE_UNIT + F.coalesce(full["large"], F.lit(0.0))
+
+
+def total(full: Column) -> Column:
+    """A ``full_sum`` as a double; 0 without values, infinite beyond the range of doubles."""
+    return F.when(full["large"].isNull(), F.coalesce(full["exact"].cast("double"), F.lit(0.0))).otherwise(_scaled(full) * _LARGE_UNIT)
 
 
 def round_ratio(num: Column, den: Column, dp: int, *, half_even: bool = False, scale: int = 0) -> Column:
@@ -67,6 +93,7 @@ def round_ratio(num: Column, den: Column, dp: int, *, half_even: bool = False, s
     carrying at most ``scale`` fraction digits.  Both are scaled to
     integers and divided with integral division, so halves are recognised
     exactly: away from zero by default, to even with ``half_even=True``.
+    A ratio too large for a double to hold ``dp`` decimals is the plain quotient.
     Returns a double; null when ``den`` is 0 or null.
     """
     k = 10**dp
@@ -82,12 +109,20 @@ def round_ratio(num: Column, den: Column, dp: int, *, half_even: bool = False, s
         up = twice_rest >= bottom
     mag = q + F.when(up, 1).otherwise(0)
     signed = F.when((num < 0) != (den < 0), -mag).otherwise(mag)
-    return F.when(bottom != 0, (signed / F.lit(float(k))).cast("double"))
+    plain = F.try_divide(num.cast("double"), den.cast("double"))
+    return F.when(F.abs(plain) >= 2.0**52 / k, plain).when(bottom != 0, (signed / F.lit(float(k))).cast("double"))
+
+
+def round_mean(full: Column, count: Column, dp: int, *, half_even: bool = False) -> Column:
+    """Mean from a ``full_sum`` and a count, rounded exactly to ``dp`` decimals unless very large values are among them."""
+    ordinary = round_ratio(full["exact"], count, dp, half_even=half_even, scale=SUM_SCALE)
+    return F.when(full["large"].isNull(), ordinary).otherwise(F.try_divide(_scaled(full), count) * _LARGE_UNIT)
 
 
-def round_mean(total: Column, count: Column, dp: int, *, half_even: bool = False) -> Column:
-    """Mean from an ``exact_sum`` total and a count, rounded exactly to ``dp`` decimals."""
-    return round_ratio(total, count, dp, half_even=half_even, scale=SUM_SCALE)
+def round_share(full: Column, whole: Column, dp: int) -> Column:
+    """What percentage one ``full_sum`` is of another, rounded to ``dp`` decimals; null when the whole is 0."""
+    ordinary = round_ratio(F.coalesce(full["exact"], F.lit(0)) * 100, whole["exact"], dp, scale=SUM_SCALE)
+    return F.when(whole["large"].isNull(), ordinary).otherwise(F.round(F.try_divide(_scaled(full), _scaled(whole)) * 100, dp))
 
 
 def round_half_even_int(x: Column) -> Column:

@@ -14,12 +14,13 @@ from pyspark.sql import functions as F
 
 from tarmac.functions import (
     delay_category,
-    exact_sum,
     finite_or_null,
     floor_time,
+    full_sum,
     iso_date,
     normalize_airline,
     route,
+    total,
     utc_text,
     utc_timestamp,
 )
@@ -146,7 +147,7 @@ def counter_aggs() -> list[Column]:
         F.count_if(c("arr_delay") > 15).alias("delayed_flights"),
         F.count(c("arr_delay")).alias("flights_with_arr_delay"),
         F.coalesce(F.sum("cancelled"), F.lit(0)).cast("long").alias("cancelled_flights"),
-        F.coalesce(exact_sum(c("dep_delay")), F.lit(0)).cast("double").alias("total_dep_delay"),
+        total(full_sum(c("dep_delay"))).alias("total_dep_delay"),
     ]
 
 

@@ -31,6 +31,9 @@ FLIGHT_SCHEMA = (
 )
 FLIGHT_COLUMNS = [f.strip().split(" ")[0] for f in FLIGHT_SCHEMA.split(",")]
 
+#: The raw columns that the fact table is made of.
+RAW_FACT_COLUMNS = [*INT_COLUMNS.values(), *FLIGHT_COLUMNS[len(INT_COLUMNS):]]
+
 
 def clean_flights(raw: DataFrame) -> DataFrame:
     """Typed fact rows from raw text rows (every raw column a string).

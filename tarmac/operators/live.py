@@ -14,7 +14,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tarmac.functions import band, exact_sum, floor_time, round_mean, round_ratio, utc_text
+from tarmac.functions import band, floor_time, full_sum, round_mean, round_ratio, utc_text
 from tarmac.functions.labels import CANCELLATION_RATE_CUTS, DELAY_RATE_CUTS, DELAYED, SEVERE
 from tarmac.session import settled
 
@@ -206,7 +206,7 @@ def live_avg_arr_delay_by_airline(live: DataFrame) -> DataFrame:
     """Mean arrival delay per airline over all retained rows, 2 decimals, ties to even."""
     rows = _named(live).where(F.col("arr_delay").isNotNull())
     return rows.groupBy("airline").agg(
-        round_mean(exact_sum(F.col("arr_delay")), F.count(F.lit(1)), 2, half_even=True).alias("avg_arr_delay")
+        round_mean(full_sum(F.col("arr_delay")), F.count(F.lit(1)), 2, half_even=True).alias("avg_arr_delay")
     ).orderBy(F.desc("avg_arr_delay"), "airline")
 
 

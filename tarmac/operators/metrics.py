@@ -15,8 +15,9 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from tarmac.functions import exact_sum, round_mean, round_ratio
+from tarmac.functions import full_sum, merged_sum, round_mean, round_ratio, round_share, total
 from tarmac.operators.flights import CAUSE_COLUMNS
 
 METRIC_COLUMNS = ["total_flights", "cancelled", "delayed", "avg_dep_delay", "avg_arr_delay",
@@ -35,9 +36,9 @@ def _partials() -> list[Column]:
         F.sum(c("Cancelled")).cast("long").alias("cancelled"),
         F.sum(c("is_delayed")).cast("long").alias("delayed"),
         F.sum(c("is_operated")).cast("long").alias("_operated"),
-        exact_sum(c("DepDelay")).alias("_dep_sum"),
+        full_sum(c("DepDelay")).alias("_dep_sum"),
         F.count(c("DepDelay")).alias("_dep_n"),
-        exact_sum(c("ArrDelay")).alias("_arr_sum"),
+        full_sum(c("ArrDelay")).alias("_arr_sum"),
         F.count(c("ArrDelay")).alias("_arr_n"),
     ]
 
@@ -92,18 +93,16 @@ def agg_route(enriched: DataFrame) -> DataFrame:
 def _cause_rows(totals: DataFrame) -> DataFrame:
     """Five (cause, total, pct) rows from a one-row frame of per-cause exact sums."""
     c = F.col
-    structs = [
-        F.struct(F.lit(name).alias("cause"), F.lit(i).alias("_pos"),
-                 F.coalesce(c(f"_sum_{col}"), F.lit(0).cast("decimal(38,6)")).alias("_minutes"))
-        for i, (name, col) in enumerate(CAUSES)
-    ]
+    structs = [F.struct(F.lit(name).alias("cause"), F.lit(i).alias("_pos"), c(f"_sum_{col}").alias("_minutes"))
+               for i, (name, col) in enumerate(CAUSES)]
     rows = totals.select(F.explode(F.array(*structs)).alias("r")).select("r.*")
     # Five rows, so a whole-frame window costs nothing.
-    grand = F.sum("_minutes").over(Window.partitionBy())
-    return rows.select(
+    everything = Window.partitionBy()
+    grand = F.struct(*(F.sum(c("_minutes")[part]).over(everything).alias(part) for part in ("exact", "large")))
+    return rows.withColumn("_grand", grand).select(
         "cause",
-        c("_minutes").cast("double").alias("total_delay_minutes"),
-        round_ratio(c("_minutes") * 100, grand, 2, scale=6).alias("pct"),
+        total(c("_minutes")).alias("total_delay_minutes"),
+        round_share(c("_minutes"), c("_grand"), 2).alias("pct"),
         "_pos",
     ).orderBy("_pos").drop("_pos")
 
@@ -114,7 +113,7 @@ def agg_delay_cause(flights: DataFrame) -> DataFrame:
     One global aggregate of five sums feeds a five-row unpivot; the share
     divides by the sum of those five totals (null when it is 0).
     """
-    totals = flights.agg(*[exact_sum(F.col(col)).alias(f"_sum_{col}") for _, col in CAUSES])
+    totals = flights.agg(*[full_sum(F.col(col)).alias(f"_sum_{col}") for _, col in CAUSES])
     return _cause_rows(totals)
 
 
@@ -143,13 +142,21 @@ def all_marts(enriched: DataFrame) -> DataFrame:
     sets = [tuple(src for _, src in pairs) for pairs in MART_KEYS.values()] + [()]
     view = enriched.select(*key_cols, "Cancelled", "is_delayed", "is_operated", "DepDelay", "ArrDelay",
                            *CAUSE_COLUMNS)
-    aggs = _partials() + [exact_sum(F.col(col)).alias(f"_sum_{col}") for _, col in CAUSES]
+    aggs = _partials() + [full_sum(F.col(col)).alias(f"_sum_{col}") for _, col in CAUSES]
     grouped = view.groupingSets(
         [[F.col(k) for k in s] for s in sets], *[F.col(k) for k in key_cols]
     ).agg(*aggs, F.grouping_id().alias("_gid"))
     return grouped
 
 
+def merged_marts(partials: DataFrame) -> DataFrame:
+    """One set of partial sums from those of several histories (the rows of ``all_marts`` of each)."""
+    keys = [*sorted({src for pairs in MART_KEYS.values() for _, src in pairs}), "_gid"]
+    return partials.groupBy(*keys).agg(*(
+        (merged_sum(F.col(name)) if isinstance(partials.schema[name].dataType, StructType) else F.sum(name)).alias(name)
+        for name in partials.columns if name not in keys))
+
+
 def _gid(set_cols: Sequence[str], all_cols: Sequence[str]) -> int:
     """Grouping id Spark assigns to a set: bit i (from the left) set when column i is not grouped."""
     n = len(all_cols)

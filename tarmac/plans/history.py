@@ -8,7 +8,7 @@ by ``spark.checkpoint.dir`` (see ``tarmac.session``).
 
 from __future__ import annotations
 
-import uuid
+from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,7 +21,8 @@ from tarmac.operators.flights import enrich_flights as _enrich
 from tarmac.operators.joins import join_dimension
 from tarmac.session import run_dir
 from tarmac.sources import raw as R
-from tarmac.sources.tables import publish, read_table, schema_ddl, write_version
+from tarmac.sources.tables import publish, read_table, write_version
+from tarmac.sources.versions import publish_together
 
 # Sort key of the stored fact table.
 FACT_SORT = ["FlightDate", "Origin", "Reporting_Airline"]
@@ -160,35 +161,43 @@ def _count_check(facts: DataFrame, expected: int) -> DataFrame:
     )
 
 
-def _mart(partials: DataFrame, facts: DataFrame, mart: str) -> DataFrame:
-    """One mart from the partial sums; the causes are listed even for an empty history."""
-    if mart == "agg_delay_cause" and partials.isEmpty():
-        return M.agg_delay_cause(_enrich(facts))
-    return M.mart_from_all(partials, mart)
+def write_sums(facts: DataFrame, root: str, earlier: Sequence[str] = ()) -> str:
+    """Store the partial sums that all seven marts are made of; return their folder.
 
+    The sums come from one read of ``facts``, and those in the ``earlier`` folders are added.
+    """
+    sums = M.all_marts(_enrich(facts))
+    if earlier:
+        # The stored sums have the columns of the new ones.
+        sums = M.merged_marts(sums.unionByName(facts.sparkSession.read.schema(sums.schema).parquet(*earlier)))
+    return write_version(sums, root, "mart_sums")
 
-def _write_marts(spark: SparkSession, facts: DataFrame, root: str) -> tuple[dict[str, str], dict[str, int]]:
-    """Compute all seven marts from one read of ``facts``; write each.
 
-    The one-pass partial sums are written once (cutting the lineage), and
-    every mart and its row count is read from that small table.  Returns the
-    mart paths and row counts.
-    """
-    partials = M.all_marts(_enrich(facts))
-    part_path = f"{root.rstrip('/')}/_mart_partials/{uuid.uuid4().hex}"
-    partials.write.mode("errorifexists").parquet(part_path)
-    cut = spark.read.parquet(part_path)
+def write_marts(spark: SparkSession, sums: str, root: str) -> tuple[dict[str, str], dict[str, int]]:
+    """Write the seven marts from stored partial sums; returns their paths and row counts."""
+    cut = spark.read.parquet(sums)
+    empty = cut.isEmpty()
+
+    def write(mart: str) -> str:
+        # The causes are listed even for an empty history.
+        causes = mart == "agg_delay_cause" and empty
+        return write_version(M.agg_delay_cause(spark.createDataFrame([], FLIGHT_SCHEMA)) if causes else M.mart_from_all(cut, mart), root, mart)
+
     # The seven writes are independent small jobs; submitting them together
     # overlaps their scheduling instead of running them one after another.
     with ThreadPoolExecutor(max_workers=len(M.MART_NAMES)) as pool:
-        futures = {mart: pool.submit(write_version, _mart(cut, facts, mart), root, mart)
-                   for mart in M.MART_NAMES}
+        futures = {mart: pool.submit(write, mart) for mart in M.MART_NAMES}
         counts = dict.fromkeys(M.MART_NAMES, 0) | {"agg_delay_cause": len(M.CAUSES)}
         counts |= {r.mart: r.rows for r in M.mart_row_counts(cut).collect()}
         paths = {mart: future.result() for mart, future in futures.items()}
     return paths, counts
 
 
+def _write_marts(spark: SparkSession, facts: DataFrame, root: str) -> tuple[dict[str, str], dict[str, int]]:
+    """Write the seven marts of these fact rows; returns their paths and row counts."""
+    return write_marts(spark, write_sums(facts, root), root)
+
+
 def build_marts(spark: SparkSession, data_dir: str, root: str | None = None, table: str | None = None) -> DataFrame:
     """Read the fact rows once and replace the seven mart tables.
 
@@ -202,10 +211,9 @@ def build_marts(spark: SparkSession, data_dir: str, root: str | None = None, tab
 
 
 def replace_marts(spark: SparkSession, facts: DataFrame, root: str) -> dict[str, int]:
-    """Write the seven marts of these fact rows below ``root``, then publish them; returns their row counts."""
+    """Write the seven marts of these fact rows below ``root``, then publish them together; returns their row counts."""
     paths, counts = _write_marts(spark, facts, root)
-    for mart, path in paths.items():
-        publish(spark, mart, schema_ddl(spark.read.parquet(path)), path)
+    publish_together(spark, root, {mart: [path] for mart, path in paths.items()}, M.MART_NAMES)
     return counts
 
 
@@ -225,7 +233,7 @@ def refresh_history(spark: SparkSession, data_dir: str, expected_rows: int | Non
     an independent count in production).  On a mismatch
     ``RowCountMismatch`` is raised and no published table changes; otherwise
     the seven marts are built from the staged rows and all eight tables are
-    published.  Returns (table_name, rows) per table.
+    published together (see ``tarmac.sources.versions``).  Returns (table_name, rows) per table.
     """
     root = root or run_dir(spark, "refresh")
     fact_path = _stage_fact(spark, data_dir, root, csv)
@@ -236,8 +244,7 @@ def refresh_history(spark: SparkSession, data_dir: str, expected_rows: int | Non
     if actual != expected_rows:
         raise RowCountMismatch(f"fact table has {actual} rows, expected {expected_rows}")
     mart_paths, counts = _write_marts(spark, staged, root)
-    publish(spark, "flights", FLIGHT_SCHEMA, fact_path)
-    for mart, path in mart_paths.items():
-        publish(spark, mart, schema_ddl(spark.read.parquet(path)), path)
+    folders = {"flights": [fact_path]} | {mart: [path] for mart, path in mart_paths.items()}
+    publish_together(spark, root, folders, list(folders))
     rows = [("flights", actual)] + [(m, counts[m]) for m in M.MART_NAMES]
     return spark.createDataFrame(rows, "table_name string, rows bigint")
