@@ -145,25 +145,35 @@ def delay_outlook(preds: DataFrame, requests: DataFrame, min_sample: int = MIN_S
     empty the answer columns are null.  ``exact`` is true when the first level
     tried answered.
     """
-    groups = group_sums(preds, _level_sets())
-    joined = _join_groups(_candidates(requests, keep), groups)
-    n = F.coalesce(F.col("n"), F.lit(0))
+    joined = _join_groups(_candidates(requests, keep), group_sums(preds, _level_sets()))
+    tried = joined.select(*keep, "level", *_stats(F.col("n"), F.col("sum_p"), F.col("n_a"), F.col("sum_a")))
+    return _first_large_enough(tried, min_sample, keep)
+
+
+def delay_outlook_from_mart(mart: DataFrame, requests: DataFrame, min_sample: int = MIN_SAMPLE,
+                            keep: Sequence[str] = REQUEST_COLUMNS) -> DataFrame:
+    """The answers of ``delay_outlook``, looked up in the rows of ``outlook_mart``; no scored flight is read."""
+    columns = {"k_airline": "airline", "k_origin": "origin", "k_dest": "dest", "k_block": "block", "k_dow": "dow"}
+    groups = mart.select(F.col("level").alias("_level"), *(F.col(name).alias(f"_{key}") for key, name in columns.items()), "n", "p", "a")
+    tried = _candidates(requests, keep)
+    same = [tried["level"] == groups["_level"], *(tried[key].eqNullSafe(groups[f"_{key}"]) for key in columns)]
+    found = tried.join(groups, same, "left").select(*keep, "level", F.coalesce("n", F.lit(0)).alias("n"), "p", "a")
+    return _first_large_enough(found, min_sample, keep)
+
+
+def _first_large_enough(tried: DataFrame, min_sample: int, keep: Sequence[str]) -> DataFrame:
+    """One answer per request out of the levels it tries (level, n, p, a)."""
+    n = F.col("n")
     # Smaller priority wins: big-enough levels in order, then non-empty ones from the last.
     priority = F.when(n >= min_sample, F.col("level")).when(n > 0, 20 - F.col("level"))
     # Primitive min_by values keep this a hash aggregate; the label follows from the level.
-    chosen = joined.groupBy(*keep).agg(
-        *[F.min_by(F.col(c), priority).alias(c) for c in ("level", "n", "sum_p", "n_a", "sum_a")],
-        F.min("level").alias("first_level"))
+    chosen = tried.groupBy(*keep).agg(
+        *[F.min_by(F.col(c), priority).alias(c) for c in ("level", "n", "p", "a")], F.min("level").alias("first_level"))
     labels = F.array(*[F.lit(label) for _, _, label in LEVELS])
     level = F.col("level")
     return chosen.select(
-        *keep, level,
-        F.when(level.isNotNull(), F.element_at(labels, level)).alias("label"),
-        F.col("n").cast("long").alias("n"),
-        (F.col("sum_p") / F.col("n")).alias("p"),
-        F.when(F.col("n_a") > 0, F.col("sum_a") / F.col("n_a")).cast("double").alias("a"),
-        F.when(level.isNotNull(), level == F.col("first_level")).alias("exact"),
-    )
+        *keep, level, F.when(level.isNotNull(), F.element_at(labels, level)).alias("label"), "n", "p", "a",
+        F.when(level.isNotNull(), level == F.col("first_level")).alias("exact"))
 
 
 def questions(requests: DataFrame) -> DataFrame:

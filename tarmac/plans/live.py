@@ -15,7 +15,7 @@ from tarmac.operators import alerts as A
 from tarmac.operators import events as E
 from tarmac.operators import live as L
 from tarmac.operators.flights import clean_flights
-from tarmac.session import run_dir
+from tarmac.session import run_dir, settled
 from tarmac.sources.tables import read_table, write_version
 from tarmac.streaming.sinks import LiveTables
 
@@ -111,6 +111,11 @@ def delay_alert(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
     return A.delay_alert(live_rows(spark, data_dir), as_of)
 
 
+def compare_alert_rules(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
+    """The incidents of the live span under other alert thresholds and pending periods."""
+    return A.compare_rules(settled(delay_alert(spark, data_dir, as_of)))
+
+
 def alert_incidents(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
     """When the delay alert fired, when it ended and its highest rate."""
     return A.incidents(delay_alert(spark, data_dir, as_of))

@@ -56,14 +56,18 @@ def outlook_report_by_question(spark: SparkSession, data_dir: str, min_sample: i
     return O.outlook_report(answers, O.overall_mean(p), carriers(spark, data_dir))
 
 
-def outlook_mart(spark: SparkSession, data_dir: str, table: str | None = None) -> DataFrame:
-    """Write the statistics of all outlook groups; with ``table``, that catalog table shows them from then on."""
+def outlook_mart(spark: SparkSession, data_dir: str, table: str = "outlook_mart") -> DataFrame:
+    """Replace the published statistics of all outlook groups, the catalog table ``table``."""
     path = write_version(O.outlook_mart(preds(spark, data_dir)), run_dir(spark, "outlook"), "outlook_mart",
                          ["level", "origin", "dest"])
-    mart = spark.read.parquet(path)
-    if table:
-        publish(spark, table, schema_ddl(mart), path)
-    return mart
+    publish(spark, table, schema_ddl(spark.read.parquet(path)), path)
+    return spark.table(table)
+
+
+def delay_outlook_from_mart(spark: SparkSession, data_dir: str, table: str = "outlook_mart") -> DataFrame:
+    """The answers of ``delay_outlook``, looked up in the published statistics, which are made first if there are none."""
+    mart = spark.table(table) if spark.catalog.tableExists(table) else outlook_mart(spark, data_dir, table)
+    return O.delay_outlook_from_mart(mart, requests(spark, data_dir))
 
 
 def score_quality_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
