@@ -30,6 +30,8 @@ from tarmac.llm.words import WordHashes, lists, run_hashes, signed, texts_of
 
 WINDOW = 13
 ANCHOR = 6
+#: A window in more than one of so many places is common.
+COMMON_WINDOWS = 5000
 
 
 def without_repeated_passages(documents: DataFrame) -> DataFrame:
@@ -50,14 +52,13 @@ def without_repeated_passages(documents: DataFrame) -> DataFrame:
     whole = first.select(F.col("first_id").alias("doc_id")).distinct()
 
     anchors = profile.join(whole, "doc_id", "left_semi").select("doc_id", F.explode("anchors").alias("anchor"))
-    shared = anchors.groupBy("anchor").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high")).where("low < high")
+    # The anchors of a document are distinct, so a count says enough and moves less than the documents themselves.
+    shared = anchors.groupBy("anchor").count().where("count > 1")
     marks = anchors.join(shared.select("anchor"), "anchor").groupBy("doc_id").agg(F.collect_set("anchor").alias("anchors"))
     windows = stored(
         texts.join(marks, "doc_id").mapInArrow(shared_windows, "doc_id bigint, position int, window bigint"), "windows")
 
-    index = windows.groupBy("window").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high")).where("low < high")
-    repeats = windows.join(index.select("window", "low"), "window").where("doc_id > low")
-    repeats = repeats.groupBy("doc_id").agg(F.collect_set("position").alias("positions"))
+    repeats = known_windows(windows).groupBy("doc_id").agg(F.collect_set("position").alias("positions"))
     found = stored(repeats.select("doc_id", "positions", F.lit(False).alias("copy")).unionByName(
         later.distinct().withColumn("positions", F.lit(None).cast("array<int>"))), "repeats")
     found = found.groupBy("doc_id").agg(F.max("copy").alias("copy"), F.first("positions", ignorenulls=True).alias("positions"))
@@ -65,6 +66,19 @@ def without_repeated_passages(documents: DataFrame) -> DataFrame:
         parsed, "doc_id bigint, n_words bigint, n_removed bigint, kept string")
 
 
+def known_windows(windows: DataFrame) -> DataFrame:
+    """The windows that a document with a smaller doc_id has too.
+
+    The first documents of very common windows are broadcast, at most ``COMMON_WINDOWS`` of
+    them, so that no task has to join all places of one window.
+    """
+    index = windows.groupBy("window").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high"), F.count("*").alias("places"))
+    index, common = index.where("low < high"), F.col("places") > windows.count() / COMMON_WINDOWS
+    marked = windows.join(F.broadcast(index.where(common).select("window", "low")), "window", "left")
+    others = marked.where("low IS NULL").drop("low").join(index.where(~common).select("window", "low"), "window")
+    return marked.where("low IS NOT NULL").unionByName(others).where("doc_id > low")
+
+
 def window_anchors(hashes: np.ndarray) -> np.ndarray:
     """For each window of the text, the smallest anchor hash in it."""
     if len(hashes) < WINDOW:
