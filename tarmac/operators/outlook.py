@@ -254,6 +254,39 @@ def outlook_kpis(preds: DataFrame) -> DataFrame:
     )
 
 
+def outlook_kpi_trend(preds: DataFrame, days: int = 28) -> DataFrame:
+    """The headline numbers of the ``days`` calendar days that end with each day that has flights.
+
+    A value counts in every window from a day it appears on until its next appearance takes
+    over, so each window meets it once: exact distinct counts become plain sums of daily
+    rows, and no window reads flights again.  Rows without a date belong to no window.
+    """
+    c = F.col
+    keys = ["Reporting_Airline", "Origin", "Dest"]
+    wanted = {"airports": ["Origin"], "airlines": ["Reporting_Airline"], "routes": ["Origin", "Dest"]}
+    gids = {name: sum(4 >> i for i, key in enumerate(keys) if key not in grouped) for name, grouped in wanted.items()}
+    daily = preds.where("FlightDate IS NOT NULL").groupingSets(
+        [[c("FlightDate"), *map(c, grouped)] for grouped in [[], *wanted.values()]], c("FlightDate"), *map(c, keys)
+    ).agg(F.count(F.lit(1)).alias("n"), F.sum("delay_probability").alias("sum_p"), F.count("delay_probability").alias("n_p"),
+          F.sum("actual_delayed").alias("sum_a"), F.count("actual_delayed").alias("n_a"), F.grouping_id().alias("gid"))
+    whole_day = c("gid") == 7
+    named = [(c("gid") == gids[name]) & F.concat(*grouped).isNotNull() for name, grouped in wanted.items()]
+    following = F.lead("FlightDate").over(Window.partitionBy("gid", *keys).orderBy("FlightDate"))
+    last = F.date_add("FlightDate", days - 1)
+    spans = daily.withColumn("until", F.when(whole_day, last).otherwise(F.least(last, F.date_sub(following, 1))))
+    windows = spans.select("*", F.explode(F.sequence("FlightDate", "until")).alias("day"))
+
+    def over_days(name: str) -> Column:
+        return F.sum(F.when(whole_day, c(name)))
+
+    return windows.groupBy("day").agg(
+        over_days("n").alias("n"), F.try_divide(over_days("sum_p"), over_days("n_p")).alias("p"),
+        F.try_divide(over_days("sum_a"), over_days("n_a")).alias("a"),
+        *[F.count_if(is_named).alias(name) for name, is_named in zip(wanted, named)],
+        F.max(c("FlightDate") == c("day")).alias("has_flights"),
+    ).where("has_flights").drop("has_flights")
+
+
 CHOICE_FIELDS = ["Origin", "Dest", "Reporting_Airline", "DepTimeBlk"]
 
 

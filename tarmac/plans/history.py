@@ -19,6 +19,8 @@ from tarmac.operators import metrics as M
 from tarmac.operators.flights import FLIGHT_SCHEMA, clean_flights
 from tarmac.operators.flights import enrich_flights as _enrich
 from tarmac.operators.joins import join_dimension
+from tarmac.operators.rotations import knock_on_delays as _knock_on
+from tarmac.operators.value_audit import audit_values
 from tarmac.session import run_dir
 from tarmac.sources import raw as R
 from tarmac.sources.tables import publish, read_table, write_version
@@ -102,6 +104,16 @@ def agg_delay_cause(spark: SparkSession, data_dir: str) -> DataFrame:
     return M.agg_delay_cause(fact_rows(spark, data_dir))
 
 
+def knock_on_delays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per origin, how many departures are late because the aircraft came in late."""
+    return _knock_on(raw_flights(spark, data_dir))
+
+
+def audit_history_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per monthly file and typed column, the values that the fact load would lose."""
+    return audit_values(raw_flights(spark, data_dir))
+
+
 def airline_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Airline metrics with the carrier's display name.
 

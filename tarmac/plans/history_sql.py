@@ -171,3 +171,43 @@ SELECT airline, CAST(count(*) AS BIGINT) AS flights,
        CAST(coalesce(sum(CAST(dep_delay AS DECIMAL(18,6))), 0) AS DOUBLE) AS total_dep_delay
 FROM ({_REPLAY_ROWS}) WHERE airline <> 'UNKNOWN' GROUP BY airline
 """
+
+KNOCK_ON_DELAYS_SQL = f"""
+WITH flights AS (
+  SELECT row_number() OVER () AS id, Tail_Number AS tail, FlightDate AS day, CRSDepTime AS clock, Origin AS origin,
+         {num('DepDelay')} AS late_out, {num('ArrDelay')} AS late_in
+  FROM (SELECT DISTINCT * FROM flight_records)
+  WHERE regexp_full_match(FlightDate, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}') AND TRY_CAST(FlightDate AS DATE) IS NOT NULL
+    AND coalesce({whole('Cancelled')}, 0) = 0 AND trim(Tail_Number) <> '' AND regexp_full_match(CRSDepTime, '[0-9]{{4}}')
+), turns AS (
+  SELECT f.*, p.id IS NOT NULL AS turned, p.late_in >= 15 AS inbound,
+         p.late_in >= 15 AND f.late_out >= 15 AS knocked, least(p.late_in, f.late_out) AS minutes
+  FROM flights f LEFT JOIN flights p ON p.tail = f.tail AND p.day = f.day AND p.clock < f.clock
+  QUALIFY row_number() OVER (PARTITION BY f.id ORDER BY p.clock DESC NULLS LAST, p.late_in DESC NULLS LAST) = 1
+)
+SELECT origin, count(*) AS flights, count(*) FILTER (turned) AS turns, count(*) FILTER (inbound) AS late_inbound,
+       count(*) FILTER (knocked) AS knock_on, coalesce(sum(minutes) FILTER (knocked), 0.0) AS knock_on_minutes
+FROM turns GROUP BY origin
+"""
+
+
+def audited_sql(column: str, source: str, read: str, fraction: str = "false") -> str:
+    """The audit of one column; ``read`` is null where the value can't be read."""
+    lost = f"trim({source}) <> '' AND {read} IS NULL"
+    return f"""
+SELECT source_file, '{column}' AS column_name, count(*) AS file_rows,
+       count(*) FILTER ({source} IS NULL OR trim({source}) = '') AS missing, count(*) FILTER ({lost}) AS unreadable,
+       count(*) FILTER ({fraction}) AS truncated, min({source}) FILTER ({lost}) AS example
+FROM flight_records GROUP BY source_file"""
+
+
+AUDIT_HISTORY_VALUES_SQL = " UNION ALL ".join([
+    audited_sql("FlightDate", "FlightDate", "CASE WHEN regexp_full_match(FlightDate, '[0-9]{4}-[0-9]{2}-[0-9]{2}') "
+                                            "THEN TRY_CAST(FlightDate AS DATE) END"),
+    *[audited_sql(column, source, whole(source), f"{num(source)} <> {whole(source)}") for column, source in {
+        "Year": "Year", "Quarter": "Quarter", "Month": "Month", "DayOfMonth": "DayofMonth", "DayOfWeek": "DayOfWeek",
+        "Cancelled": "Cancelled", "Diverted": "Diverted"}.items()],
+    *[audited_sql(column, column, num(column)) for column in [
+        "DepDelay", "DepDel15", "ArrDelay", "ArrDel15", "Distance", "CarrierDelay", "WeatherDelay", "NASDelay",
+        "SecurityDelay", "LateAircraftDelay"]],
+])

@@ -34,6 +34,10 @@ def outlook_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     return O.outlook_kpis(preds(spark, data_dir))
 
 
+def outlook_kpi_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    return O.outlook_kpi_trend(preds(spark, data_dir))
+
+
 def segment_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     return O.segment_stats(preds(spark, data_dir), requests(spark, data_dir))
 

@@ -132,6 +132,14 @@ LEFT JOIN carriers k ON k.code = a.c ORDER BY a.p
 
 OUTLOOK_BY_AIRLINE_SQL = outlook_by_airline_sql()
 
+OUTLOOK_KPI_TREND_SQL = """
+SELECT day, CAST(count(*) AS BIGINT) AS n, avg(delay_probability) AS p, avg(actual_delayed) AS a,
+       count(DISTINCT Origin) AS airports, count(DISTINCT Reporting_Airline) AS airlines,
+       count(DISTINCT CASE WHEN Origin IS NOT NULL AND Dest IS NOT NULL THEN {'o': Origin, 'd': Dest} END) AS routes
+FROM (SELECT DISTINCT FlightDate AS day FROM delay_scores) JOIN delay_scores ON FlightDate BETWEEN day - 27 AND day
+GROUP BY day
+"""
+
 OUTLOOK_HEATMAP_SQL = """
 SELECT CAST(isodow(FlightDate) AS INTEGER) AS d, DepTimeBlk AS b, avg(delay_probability) AS p
 FROM delay_scores GROUP BY 1, 2

@@ -7,13 +7,15 @@ from pyspark.sql import functions as F
 
 from tarmac.operators import metrics as M
 from tarmac.operators.flights import FLIGHT_COLUMNS, clean_flights, enrich_flights
+from tarmac.operators.rotations import knock_on_delays
 from tarmac.plans import history as H
 from tarmac.plans import history_sql as S
 from tests.compare import assert_same
 from tests.conftest import data_dir
 
 MARTS = ["agg_airline", "agg_airport", "agg_hour", "agg_month", "agg_dayofweek", "agg_route",
-         "agg_delay_cause", "flight_metrics", "airline_scorecard", "profile_raw", "check_row_count"]
+         "agg_delay_cause", "flight_metrics", "airline_scorecard", "profile_raw", "check_row_count",
+         "knock_on_delays", "audit_history_values"]
 
 
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
@@ -123,3 +125,28 @@ def test_display_labels(spark):
     df = spark.createDataFrame([("1800-1859", dt.date(2024, 1, 1))], "b string, d date")
     assert tuple(df.select(block_label(df.b), hour_label(df.b), date_label(df.d)).first()) == (
         "18:00 to 18:59", "18:00", "01 Jan 2024")
+
+
+def test_previous_flight_of_an_aircraft(spark):
+    columns = "Tail_Number, FlightDate, CRSDepTime, Origin, DepDelay, ArrDelay, Cancelled, note".split(", ")
+    day = "2025-03-01"
+    rows = [
+        ("N1", day, "0600", "AAA", "0", "20", "0", None), ("N1", day, "0600", "AAA", "0", "20", "0", None),
+        ("N1", day, "0600", "AAA", "0", "20", "0", ""),  # differs from the two before: empty is not missing
+        ("N1", day, "0900", "BBB", "17", None, "0", None), ("N1", day, "0900", "BBB", "15", "40", None, None),
+        ("N1", day, "1200", "CCC", "90", "80", "0", None),
+        ("N1", day, "1500", "CCC", None, "0", "0", None), ("N1", day, "1800", "CCC", "60", "0", "0", None),
+        ("N1", day, "1300", "CCC", "60", "0", "1", None), (" ", day, "1300", "CCC", "60", "0", "0", None),
+        ("N1", "2025-03-02", "0700", None, "60", "0", "0", None),
+    ]
+    raw = spark.createDataFrame(rows, ", ".join(f"{name} string" for name in columns))
+    assert sorted(map(tuple, knock_on_delays(raw).collect()), key=str) == [
+        ("AAA", 2, 0, 0, 0, 0.0), ("BBB", 2, 2, 2, 2, 32.0), ("CCC", 3, 3, 2, 1, 40.0), (None, 1, 0, 0, 0, 0.0)]
+
+
+def test_audit_adds_up_to_the_facts(spark):
+    audit = H.audit_history_values(spark, data_dir("odd"))
+    sums = audit.groupBy("column_name").agg(F.sum("file_rows").alias("rows"), F.sum(F.expr("missing + unreadable")).alias("lost"))
+    sums = {row.column_name: row for row in sums.collect()}
+    assert len(sums) == 18 and {row.rows for row in sums.values()} == {H.raw_flights(spark, data_dir("odd")).count()}
+    assert sums["FlightDate"].rows - sums["FlightDate"].lost == H.fact_rows(spark, data_dir("odd")).count()

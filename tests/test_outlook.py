@@ -12,7 +12,7 @@ from tarmac.plans import outlook_sql as S
 from tests.compare import assert_same
 from tests.conftest import data_dir
 
-QUERIES = ["load_predictions", "outlook_kpis", "segment_stats", "delay_outlook", "outlook_report",
+QUERIES = ["load_predictions", "outlook_kpis", "outlook_kpi_trend", "segment_stats", "delay_outlook", "outlook_report",
            "block_curve", "day_curve", "outlook_by_block", "outlook_by_weekday", "outlook_heatmap",
            "airline_labels"]
 ORDERED = ["outlook_choices", "busiest_airports"]
@@ -112,3 +112,12 @@ def test_csv_fallback_and_missing(spark, tmp_path):
         "date", "string", "string", "string", "string", "double", "int"]
     with pytest.raises(FileNotFoundError):
         load_predictions(spark, str(tmp_path / "missing.parquet"), str(tmp_path / "missing.csv"))
+
+
+def test_trend_counts_values_once_per_window(spark):
+    day = dt.date(2025, 1, 1)
+    rows = [(day + dt.timedelta(days=after), airline, origin, dest, "0600-0659", 0.5, late) for after, airline, origin, dest, late in [
+        (0, "AA", "ATL", "LAX", 1), (0, "AA", "ATL", "LAX", None), (27, None, "LAX", "ATL", None), (28, "BB", "ATL", "LAX", 0),
+        (200, None, "SEA", "ATL", None)]]
+    got = O.outlook_kpi_trend(spark.createDataFrame(rows, O.PRED_SCHEMA)).orderBy("day").drop("day").collect()
+    assert list(map(tuple, got)) == [(2, 0.5, 1.0, 1, 1, 1), (3, 0.5, 1.0, 2, 1, 2), (2, 0.5, 0.0, 2, 1, 2), (1, 0.5, None, 1, 0, 1)]
