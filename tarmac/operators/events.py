@@ -134,6 +134,45 @@ def rejected_messages(messages: DataFrame) -> DataFrame:
     return rejected.select(*kept, reason.alias("reason"))
 
 
+US_DATE_TEXT = r"^[0-9]{2}/[0-9]{2}/[0-9]{4}\z"
+# A time with 'T' for the space or with a fraction of a second.
+LOOSE_TIME_TEXT = r"^([0-9]{4}-[0-9]{2}-[0-9]{2})[T ]([0-9]{2}:[0-9]{2}:[0-9]{2})(\.[0-9]+)?\z"
+
+
+def repaired_messages(rejected: DataFrame) -> DataFrame:
+    """The rejected messages that carry a flight, under their message key, with a ``value`` that gives a live row.
+
+    A flight_date may be written MM/DD/YYYY.  An event_time may have a 'T' or a fraction of a
+    second; any other unusable one becomes the message's ingest_time.
+    """
+    c = F.col
+    decoded = decode_events(rejected, keep=[*MESSAGE_KEY, "ingest_time"])
+    flight_date = F.coalesce(
+        iso_date(c("flight_date")), F.when(c("flight_date").rlike(US_DATE_TEXT), F.try_to_date("flight_date", "MM/dd/yyyy")))
+    event_time = F.coalesce(utc_timestamp(F.regexp_replace("event_time", LOOSE_TIME_TEXT, "$1 $2")), c("ingest_time"))
+    repaired = decoded.where(flight_date.isNotNull()).withColumns({
+        "event_time": utc_text(event_time), "flight_date": F.date_format(flight_date, "yyyy-MM-dd")})
+    return repaired.select(*MESSAGE_KEY, F.to_json(F.struct(*EVENT_FIELDS)).cast("binary").alias("value"))
+
+
+def single_events(messages: DataFrame) -> DataFrame:
+    """One row per event among the messages that give a live row: its deliveries, and its first one with the live columns.
+
+    Messages with the same bytes are deliveries of one event.  ``merged_events`` puts the
+    results for several sets of messages together.
+    """
+    kept = ["ingest_time", *MESSAGE_KEY]
+    live = live_flights(decode_events(messages, keep=[*kept, "value"]), keep=[*kept, "value"])
+    return live.groupBy(F.sha2("value", 256).alias("event")).agg(
+        F.count(F.lit(1)).alias("deliveries"), F.max("ingest_time").alias("last_ingest"),
+        F.min(F.struct(*kept, *LIVE_COLUMNS)).alias("first"))
+
+
+def merged_events(parts: DataFrame) -> DataFrame:
+    return parts.groupBy("event").agg(
+        F.sum("deliveries").alias("deliveries"), F.max("last_ingest").alias("last_ingest"), F.min("first").alias("first"))
+
+
 def batch_time(ingest_time: Column, seconds: int = BATCH_SECONDS) -> Column:
     """End of the epoch-aligned ``seconds`` interval holding ``ingest_time``."""
     return F.timestamp_seconds(F.unix_seconds(floor_time(ingest_time, seconds)) + seconds)

@@ -42,7 +42,8 @@ FROM m
 DECODE_FLIGHT_EVENTS_SQL = _decode_sql()
 
 
-def _live_sql(carry: str = "") -> str:
+def live_sql(carry: str = "", lead: str = "") -> str:
+    """Live rows; ``lead`` names columns of the message that come first."""
     return f"""
 WITH d AS ({_decode_sql(carry)}),
 t AS (
@@ -53,7 +54,7 @@ t AS (
     CASE WHEN regexp_full_match(flight_date, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}')
          THEN TRY_CAST(flight_date AS DATE) END AS fd
   FROM d)
-SELECT {"batch_time, " if carry else ""}et AS event_time, fd AS flight_date,
+SELECT {lead}{"batch_time, " if carry else ""}et AS event_time, fd AS flight_date,
        CASE WHEN trim(airline) IS NULL OR trim(airline) = '' THEN 'UNKNOWN' ELSE trim(airline) END AS airline,
        origin, dest, concat_ws('-', origin, dest) AS route, dep_time_blk, dep_delay, arr_delay,
        coalesce(cancelled, 0) AS cancelled, coalesce(cancellation_code, '') AS cancellation_code, distance,
@@ -63,7 +64,7 @@ FROM t WHERE et IS NOT NULL AND fd IS NOT NULL
 """
 
 
-LIVE_FLIGHTS_SQL = _live_sql()
+LIVE_FLIGHTS_SQL = live_sql()
 
 _LIVE = f"WITH live AS ({LIVE_FLIGHTS_SQL}), a AS (SELECT max(event_time) AS as_of FROM live)"
 
@@ -133,7 +134,7 @@ _BATCH = "make_timestamp(CAST((floor(epoch(ingest_time) / 5) * 5 + 5) * 1000000
 
 def _live_with_batch() -> str:
     """The live rows with the stand-in batch of their message."""
-    return _live_sql(f"{_BATCH} AS batch_time, ")
+    return live_sql(f"{_BATCH} AS batch_time, ")
 
 
 LIVE_AIRLINE_COUNTERS_SQL = f"""

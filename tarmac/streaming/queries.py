@@ -4,6 +4,7 @@
   live tables (``foreachBatch``), resuming from checkpointed offsets.
 * ``start_volume_stream`` -- ten-second event volume, updated incrementally.
 * ``start_quarantine_stream`` -- rejected messages, kept with the reason.
+* ``start_single_event_stream`` -- live rows in which an event stands once, however often it is delivered.
 * ``start_alert_stream`` -- per-minute delay counts, and after every batch the
   alert evaluations of every tick the batch could change.
 
@@ -22,7 +23,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tarmac.operators import alerts as A
 from tarmac.operators import events as E
-from tarmac.streaming.sinks import LiveTables, _replace_batches, read_written, stream_key
+from tarmac.streaming.sinks import LIVE_SCHEMA, LiveTables, _replace_batches, read_written, stream_key
 
 DEFAULT_TRIGGER = "5 seconds"
 
@@ -75,6 +76,31 @@ def read_quarantine(spark: SparkSession, out: str) -> DataFrame:
     return read_written(spark, out, REJECTED_SCHEMA)
 
 
+# -- every event once ----------------------------------------------------------
+
+def start_single_event_stream(messages: DataFrame, out: str, checkpoint: str, trigger: str | None = DEFAULT_TRIGGER) -> StreamingQuery:
+    """Keep a live table of events that counts repeated deliveries instead of adding rows.
+
+    Each batch writes its own events under its id, so its cost does not grow with the table,
+    and no event is too old to be recognised; ``read_single_events`` puts an event's
+    deliveries from several batches together.
+    """
+    def save(batch: DataFrame, batch_id: int) -> None:
+        _replace_batches(E.single_events(batch).withColumn("batch", F.lit(batch_id)), out, ("batch",))
+
+    writer = messages.writeStream.foreachBatch(save).option("checkpointLocation", checkpoint)
+    return _trigger(writer, trigger).start()
+
+
+def read_single_events(spark: SparkSession, out: str) -> DataFrame:
+    """One row per event: where it was first delivered, how often, when last, and its live columns."""
+    first = ", ".join(["ingest_time: timestamp", "topic: string", "kafka_partition: int", "kafka_offset: bigint",
+                       *(field.strip().replace(" ", ": ") for field in LIVE_SCHEMA.split(",")[:len(E.LIVE_COLUMNS)])])
+    parts = read_written(spark, out, f"event string, deliveries bigint, last_ingest timestamp, first struct<{first}>, batch bigint")
+    return E.merged_events(parts).select(
+        *[f"first.{name}" for name in E.MESSAGE_KEY], "deliveries", "last_ingest", *[f"first.{name}" for name in E.LIVE_COLUMNS])
+
+
 # -- ten-second volume ---------------------------------------------------------
 
 def start_volume_stream(messages: DataFrame, out: str, checkpoint: str, trigger: str | None = DEFAULT_TRIGGER) -> StreamingQuery:

@@ -186,3 +186,18 @@ def test_microsecond_as_of_keeps_the_newest_row(spark):
     newest = latest_time(df)
     assert newest == 1748736000123457 == epoch_micros(1748736000.123457)
     assert in_range(df, newest, L.RECENT).count() == 1
+
+
+def test_repaired_messages(spark):
+    # Made-up messages, as the live path would reject them.
+    values = ['{"event_time": "2025-06-01T10:00:00.25", "flight_date": "2025-06-01", "airline": "AA", "dep_delay": 20, "cancelled": 0}',
+              '{"event_time": "bad", "flight_date": "06/02/2025"}', '{"flight_date": "2025-06-03", "dep_delay": "x"}',
+              '{"event_time": "2025-06-01 10:00:00", "flight_date": "02/30/2025"}', '{"event_time": "2025-06-01 10:00:00"}', "junk", "", None]
+    ingested = dt.datetime(2025, 6, 5, 1, 2, 3, 900000, tzinfo=dt.timezone.utc)
+    rejected = spark.createDataFrame([("t", 0, offset, ingested, None if value is None else value.encode()) for offset, value in enumerate(values)],
+                                     "topic string, kafka_partition int, kafka_offset bigint, ingest_time timestamp, value binary")
+    live = E.live_flights(E.decode_events(E.repaired_messages(rejected)), keep=["kafka_offset"])
+    got = live.selectExpr("kafka_offset", "unix_micros(event_time)", "string(flight_date)", "airline", "delay_category").orderBy("kafka_offset")
+    at = [dt.datetime(2025, 6, *when, tzinfo=dt.timezone.utc).timestamp() * 1e6 for when in ((1, 10), (5, 1, 2, 3))]
+    assert list(map(tuple, got.collect())) == [
+        (0, at[0], "2025-06-01", "AA", "Delayed"), (1, at[1], "2025-06-02", "UNKNOWN", "On time"), (2, at[1], "2025-06-03", "UNKNOWN", "On time")]
