@@ -15,6 +15,7 @@ import re
 import unicodedata
 from collections import defaultdict
 from collections.abc import Iterator
+from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
@@ -82,14 +83,17 @@ class Template(dict):
         A part is a plain word, or a run of words of one slot type within a sentence; a unit
         belongs to the number before it.
         """
-        missing = [word for word in set(words) if word not in self]
-        if len(self) + len(missing) > self.limit:
-            self.clear()
-            missing = list(set(words))
-            if len(missing) > self.limit:
-                self.__init__(self.ordinary, len(missing))
-        self.learn(missing)
-        rows = np.fromiter(map(self.__getitem__, words), np.int64, len(words))
+        rows = np.fromiter(map(self.get, words, repeat(-1)), np.int64, len(words))
+        unknown = np.flatnonzero(rows < 0).tolist()
+        if unknown:
+            missing = list({words[place] for place in unknown})
+            if len(self) + len(missing) > self.limit:
+                self.clear()
+                missing, unknown = list(set(words)), range(len(words))
+                if len(missing) > self.limit:
+                    self.__init__(self.ordinary, len(missing))
+            self.learn(missing)
+            rows[unknown] = [self[words[place]] for place in unknown]
         values, slots = self.hashes[rows], self.slots[rows]
         begins = np.ones(len(rows), bool)
         begins[1:] = self.ends[rows[:-1]]
@@ -106,7 +110,8 @@ def core_of(word: bytes) -> str:
 
 def is_number(core: str) -> bool:
     """Whether a lower-case word is a number, in digits or written out."""
-    return NUMBER.fullmatch(core) is not None or all(part in NUMBER_WORDS for part in core.split("-"))
+    return core in NUMBER_WORDS or NUMBER.fullmatch(core) is not None or "-" in core and all(
+        part in NUMBER_WORDS for part in core.split("-"))
 
 
 def is_capitalised(core: str) -> bool:
