@@ -280,3 +280,19 @@ def test_one_insult_anywhere_in_a_long_text_is_learnt(spark):
     learnt = spark.createDataFrame([(n, n % 2) for n in range(800)], "doc_id bigint, label int")
     scores = {row.doc_id: row.score for row in toxicity.scored(documents, toxicity.trained(documents, learnt)).collect()}
     assert sum((scores[n] >= toxicity.THRESHOLD) == bool(n % 2) for n in range(800, 900)) > 90
+
+
+def test_toxicity_is_learnt_from_every_label(spark, monkeypatch):
+    monkeypatch.setattr(toxicity, "SAMPLE_ROWS", 150)
+    draw = random.Random(6)
+    words, insults = (["".join(draw.choices(letters, k=5)) for _ in range(n)] for letters, n in (("abcdefgh", 400), ("uvwxyz", 30)))
+    rows = []
+    for n in range(6400):
+        text = draw.choices(words, k=10)
+        if n % 2:  # invented insults: a common one, and others that few of the first texts have
+            text[draw.randrange(10)] = insults[0] if n % 4 == 1 else draw.choice(insults)
+        rows.append((n, " ".join(text)))
+    documents = spark.createDataFrame(rows, "doc_id bigint, text string").repartition(2)
+    learnt = spark.createDataFrame([(n, n % 2) for n in range(6000)], "doc_id bigint, label int")
+    scores = {row.doc_id: row.score for row in toxicity.scored(documents, toxicity.trained(documents, learnt)).collect()}
+    assert sum((scores[n] >= toxicity.THRESHOLD) == bool(n % 2) for n in range(6000, 6400)) > 360
