@@ -6,6 +6,8 @@ that were repaired, and the two together tell what is still in quarantine.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,12 +21,12 @@ REPAIRED_SCHEMA = "topic string, kafka_partition int, kafka_offset bigint, repla
 REPLAY_STREAM = "replay"
 
 
-def read_waiting(spark: SparkSession, rejected: str, repaired: str) -> DataFrame:
+def read_waiting(spark: SparkSession, rejected: str | Sequence[str], repaired: str) -> DataFrame:
     """The messages that are still in quarantine, with their reason."""
     return read_quarantine(spark, rejected).join(read_written(spark, repaired, REPAIRED_SCHEMA), E.MESSAGE_KEY, "left_anti")
 
 
-def replay_rejected(spark: SparkSession, rejected: str, repaired: str, tables: LiveTables) -> DataFrame:
+def replay_rejected(spark: SparkSession, rejected: str | Sequence[str], repaired: str, tables: LiveTables) -> DataFrame:
     """Add the flights of repairable messages to the live tables, take them out of quarantine, and return them.
 
     A replay writes its rows under its own number and notes that number last.  One that was
