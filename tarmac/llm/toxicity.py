@@ -282,22 +282,24 @@ def trained(documents: DataFrame, labels: DataFrame) -> Classifier:
     order = sorted(range(len(buckets)), key=lambda row: xxhash.xxh3_64_intdigest(buckets[row]))
     marks, languages = (found.column(name).to_numpy()[order] for name in ("label", "language"))
     learner = train([buckets[row] for row in order], marks, languages)
-    known = texts.join(labels.where("label IN (0, 1)").select("doc_id", "label").distinct(), "doc_id").select("text", "label")
-    known = known.where(F.col("text").rlike(r"[^\x20\x09-\x0D]"))
-    counts = [count for _, count in known.groupBy("label").count().collect()]
-    return learner.model if len(counts) < 2 or sum(counts) == len(buckets) else learnt_from_all(known, learner)
+    marked = labels.where("label IN (0, 1)").select("doc_id", "label").distinct()
+    texts = texts.where(F.col("text").rlike(r"[^\x20\x09-\x0D]"))
+    counts = [count for _, count in texts.join(marked, "doc_id").groupBy("label").count().collect()]
+    return learner.model if len(counts) < 2 or sum(counts) == len(buckets) else learnt_from_all(texts, marked, learner)
 
 
-def learnt_from_all(known: DataFrame, learner: Learner) -> Classifier:
-    """Let a classifier learn on from every text of ``known`` (text, label), and place its thresholds by every fifth.
+def learnt_from_all(texts: DataFrame, marked: DataFrame, learner: Learner) -> Classifier:
+    """Let a classifier learn on from every text (doc_id, text) that is ``marked`` (doc_id, label), and place its thresholds by every fifth.
 
-    Every task starts with the same classifier and learns from its own texts.  A value then
+    The texts to learn from are dealt to the tasks by doc_id, so that each gets a fair mix of
+    them however the files are ordered.  Every task starts with the same classifier and learns from its own texts.  A value then
     moves by the mean of what the tasks changed, weighted by how often each used it: a word that
     one task alone has seen keeps all that was learnt about it.  Equal texts are either learnt
-    from or kept aside together.
+    from or kept aside together.  The latter are judged where they lie, and only their scores
+    are joined with the labels.
     """
     aside = F.pmod(F.xxhash64("text"), F.lit(ASIDE)) == ASIDE - 1
-    context, changes = known.sparkSession.sparkContext, [f"change{n}" for n in range(SIZE)]
+    context, changes = texts.sparkSession.sparkContext, [f"change{n}" for n in range(SIZE)]
     start = context.broadcast(learner)
 
     def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -315,7 +317,8 @@ def learnt_from_all(known: DataFrame, learner: Learner) -> Classifier:
         moved = (own.model.rows() - before)[used] * uses[used, None]
         yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(uses[used]), *map(pa.array, moved.T.copy())], ["place", "uses", *changes])
 
-    moved = known.where(~aside).mapInArrow(learn, ", ".join(["place long, uses long", *(f"{name} double" for name in changes)]))
+    dealt = texts.where(~aside).repartition("doc_id").join(marked, "doc_id").sortWithinPartitions("doc_id")
+    moved = dealt.select("text", "label").mapInArrow(learn, ", ".join(["place long, uses long", *(f"{name} double" for name in changes)]))
     total = moved.groupBy("place").agg(*((F.sum(name) / F.sum("uses")).alias(name) for name in changes)).toArrow()
     rows = learner.model.rows()
     rows[total.column("place").to_numpy()] += np.stack([total.column(name).to_numpy() for name in changes], axis=1)
@@ -327,10 +330,11 @@ def learnt_from_all(known: DataFrame, learner: Learner) -> Classifier:
         for batch in filter(len, batches):
             logits, languages = zip(*(judged(judge.value, words, text) for text in texts_of(batch, "text")))
             yield pa.RecordBatch.from_arrays([
-                batch.column("label").cast(pa.int32()), pa.array(languages, pa.int32()),
-                pa.array(np.round(np.array(logits) / STEP).astype(np.int64))], ["label", "language", "step"])
+                batch.column("doc_id"), pa.array(languages, pa.int32()),
+                pa.array(np.round(np.array(logits) / STEP).astype(np.int64))], ["doc_id", "language", "step"])
 
-    counted = known.where(aside).mapInArrow(steps, "label int, language int, step long").groupBy("label", "language", "step").count()
+    places = texts.where(aside).mapInArrow(steps, f"doc_id {texts.schema['doc_id'].dataType.simpleString()}, language int, step long")
+    counted = places.join(marked, "doc_id").groupBy("label", "language", "step").count()
     labels, languages, places, counts = (column.to_numpy() for column in counted.orderBy("step", "label", "language").toArrow().columns)
     model.shifts = np.array([best_shift(places * STEP, labels, languages == n, counts) for n in range(len(LANGUAGES))])
     return model

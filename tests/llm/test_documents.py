@@ -296,3 +296,14 @@ def test_toxicity_is_learnt_from_every_label(spark, monkeypatch):
     learnt = spark.createDataFrame([(n, n % 2) for n in range(6000)], "doc_id bigint, label int")
     scores = {row.doc_id: row.score for row in toxicity.scored(documents, toxicity.trained(documents, learnt)).collect()}
     assert sum((scores[n] >= toxicity.THRESHOLD) == bool(n % 2) for n in range(6000, 6400)) > 360
+
+
+def test_toxicity_learns_the_same_however_the_files_are_ordered(spark, monkeypatch):
+    monkeypatch.setattr(toxicity, "SAMPLE_ROWS", 20)
+    # Made-up texts: a word of their own kind among common ones, the toxic ones in the files' second half.
+    rows = [(n, " ".join(f"w{(n * k) % 97}" for k in range(1, 12)) + (f" vile{n % 40}" if n >= 600 else f" mild{n % 40}")) for n in range(1200)]
+    labels = spark.createDataFrame([(n, int(n >= 600)) for n, _ in rows], "doc_id long, label int")
+    models = [toxicity.trained(spark.createDataFrame(some, "doc_id long, text string").coalesce(parts), labels)
+              for some, parts in ((rows, 2), (rows[::-1], 1))]
+    assert all(np.allclose(one, other, atol=1e-5) for one, other in zip(*(model.rows() for model in models)))
+    assert np.allclose(models[0].shifts, models[1].shifts, atol=0.02)
