@@ -19,7 +19,7 @@ from tarmac.functions import iso_date
 from tarmac.operators.flights import FLIGHT_SCHEMA, RAW_FACT_COLUMNS, clean_flights
 from tarmac.operators.metrics import MART_NAMES
 from tarmac.plans.history import FACT_SORT, RowCountMismatch, write_marts, write_sums
-from tarmac.sources.raw import csv_files, read_raw_csv
+from tarmac.sources.raw import csv_files, read_large_csv
 from tarmac.sources.tables import write_version
 from tarmac.sources.versions import publish_together, published, published_folders
 
@@ -63,7 +63,7 @@ def load_monthly_files(spark: SparkSession, csv_root: str, root: str) -> DataFra
 def add_files(spark: SparkSession, csv_root: str, root: str, files: list[str]) -> tuple[str, str]:
     """Store the fact rows of these files and their counts; returns both folders."""
     # Kept on the executors' disks, so that the text is parsed once for the rows and the counts.
-    raw = read_raw_csv(spark, csv_root, files).select(*RAW_FACT_COLUMNS, "source_file").persist(StorageLevel.DISK_ONLY)
+    raw = read_large_csv(spark, csv_root, files).select(*RAW_FACT_COLUMNS, "source_file").persist(StorageLevel.DISK_ONLY)
     try:
         facts = write_version(clean_flights(raw), root, "flights", FACT_SORT)
         found = raw.groupBy("source_file").agg(F.count(F.lit(1)).alias("raw"), F.count(iso_date(F.col("FlightDate"))).alias("dated"))

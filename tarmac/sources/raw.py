@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from functools import reduce
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -27,11 +28,27 @@ RAW_COLUMNS = [
 PREVIEW_COLUMNS = ["FlightDate", "Reporting_Airline", "Origin", "Dest", "DepDelay", "Cancelled"]
 
 
+_VALUE = r'(?:"[^"\r]*+(?:""[^"\r]*+)*+"|[^",\r]*+)'
+#: A line of CSV that ends where its last value ends; a value with a line break has none.
+WHOLE_LINE = rf"^(?!\s+\z){_VALUE}(?:,{_VALUE})*+\r?\z"
+
+
 def below(root: str, path: Column) -> Column:
     """The part of a file's path that follows ``root``."""
     return F.regexp_extract(path, f"(?s){re.escape(root.rstrip('/').removeprefix('file:') + '/')}(.*)$", 1)
 
 
+def file_below(root: str) -> Column:
+    """The path, relative to ``root``, of the file that a row was read from."""
+    # The metadata column holds the path as a URL, in which a plus sign stands for itself.
+    return below(root, F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B"))))
+
+
+def named_files(root: str, names: list[str]) -> list[str]:
+    """Paths of files below ``root`` for a reader, which would take some characters for patterns."""
+    return [f"{root.rstrip('/')}/" + re.sub(r"([\\*?{}\[\]])", r"\\\1", name) for name in names]
+
+
 def csv_files(spark: SparkSession, root: str) -> DataFrame:
     """``source_file``, the path relative to ``root``, of every ``*.csv`` below it; no file is opened."""
     files = spark.read.format("binaryFile").option("recursiveFileLookup", True).option("pathGlobFilter", "*.csv").load(root)
@@ -50,8 +67,7 @@ def read_raw_csv(spark: SparkSession, root: str, file: str | list[str] | None =
     """
     reader = spark.read.options(header=True, enforceSchema=False, inferSchema=False, escape='"', multiLine=line_breaks)
     if file:
-        names = [file] if isinstance(file, str) else file
-        path = [f"{root.rstrip('/')}/" + re.sub(r"([\\*?{}\[\]])", r"\\\1", name) for name in names]
+        path = named_files(root, [file] if isinstance(file, str) else file)
     else:
         reader, path = reader.option("recursiveFileLookup", True).option("pathGlobFilter", "*.csv"), root
     try:
@@ -59,12 +75,26 @@ def read_raw_csv(spark: SparkSession, root: str, file: str | list[str] | None =
     except AnalysisException as exc:  # the reader raises on a missing path
         raise FileNotFoundError(f"no flight file matches {path}") from exc
     if "source_file" not in df.columns:
-        # The metadata column holds the path as a URL, in which a plus sign stands for itself.
-        path_text = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
-        df = df.withColumn("source_file", below(root, path_text))
+        df = df.withColumn("source_file", file_below(root))
     return df
 
 
+def read_large_csv(spark: SparkSession, root: str, files: list[str]) -> DataFrame:
+    """The rows of ``read_raw_csv`` for the named files, with large files split among tasks.
+
+    Only a file in which a value holds a line break, or whose quotes leave that open, is read
+    by one task.  Finding those takes one more pass over the lines.
+    """
+    lines = spark.read.text(named_files(root, files), lineSep="\n")
+    found = lines.where(~F.col("value").rlike(WHOLE_LINE)).select(file_below(root).alias("file")).distinct().collect()
+    broken = {row.file for row in found}
+    groups = [([file for file in files if (file in broken) == breaks], breaks) for breaks in (False, True)]
+    parts = [read_raw_csv(spark, root, names, line_breaks=breaks) for names, breaks in groups if names]
+    if any(part.columns != parts[0].columns for part in parts):
+        raise ValueError(f"the flight files below {root} have different headers")
+    return reduce(DataFrame.union, parts)
+
+
 def select_raw(raw: DataFrame) -> DataFrame:
     """The raw columns by name, in file order, all as text."""
     return raw.select(*[F.col(c).cast("string").alias(c) for c in RAW_COLUMNS])

@@ -3,13 +3,15 @@
 from __future__ import annotations
 
 import csv
+from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from tarmac.operators import metrics as M
 from tarmac.operators.flights import enrich_flights
 from tarmac.plans.monthly import load_monthly_files, stored_facts
-from tarmac.sources.raw import RAW_COLUMNS, csv_files
+from tarmac.sources.raw import RAW_COLUMNS, csv_files, read_large_csv, read_raw_csv
 
 # Made-up flights; one city name holds a comma, quotes, a backslash and a line break.
 FLIGHT = {"Year": "2024", "Month": "1", "DayOfWeek": "5", "FlightDate": "2024-01-05", "Reporting_Airline": "AA", "Origin": "DFW",
@@ -68,3 +70,20 @@ def test_folder_without_files(spark, tmp_path):
     assert csv_files(spark, str(tmp_path / "csv")).count() == 0
     assert load_monthly_files(spark, str(tmp_path / "csv"), str(tmp_path / "history")).count() == 0
     assert spark.table("agg_delay_cause").count() == 5
+
+
+def test_only_files_with_line_breaks_in_values_are_read_by_one_task(spark, tmp_path):
+    # Made-up values; the second file has a line break in one, the third an unbalanced quote.
+    rows = {"a b.csv": ['"Dallas, TX"', '"a ""hub"""', "", '""'], "b.csv": ['"two\nlines"', "x"], "c+1.csv": ['5" pipe', "y"]}
+    for name, values in rows.items():
+        (tmp_path / name).write_text("FlightDate,City\n" + "".join(f"{n},{values[n % len(values)]}\n" for n in range(1000)))
+    usual = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "4096")
+    try:
+        read = read_large_csv(spark, str(tmp_path), list(rows))
+        tasks = Counter(row.source_file for row in read.select("source_file", F.spark_partition_id()).distinct().collect())
+        assert tasks["a b.csv"] > 1 and tasks["b.csv"] == tasks["c+1.csv"] == 1
+        assert sorted(map(str, read.collect())) == sorted(map(str, read_raw_csv(spark, str(tmp_path)).collect()))
+        assert read.count() == 3000
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", usual)
